@@ -12,11 +12,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwatch.operators import deliveries as bars_ops
 from barwatch.operators import detectors, indicators, reports
 from barwatch.operators import approx as approx_ops
-from barwatch.sources import csv_lines
+from barwatch.plans import audit, jobs, merge
+from barwatch.plans.storage import TableStore
+from barwatch.session import work_dir
+from barwatch.sources import csv_lines, ingest
 from barwatch.sources.tables import RawTables
 
 # Clock used when a query stamps rows with the detection or alert time; a
@@ -303,3 +307,72 @@ def anomaly_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.alerts(_rule_anomalies(spark, base_dir), DEFAULT_RUN_AT)
+
+
+# Stored-table jobs ------------------------------------------------------------
+# Each run writes into a new folder under the session's shared checkpoint root.
+
+def _store(spark: SparkSession, label: str) -> TableStore:
+    return TableStore(spark, work_dir(spark, label))
+
+
+def feature_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.feature_job(_raw(spark, base_dir), _store(spark, "features"))
+
+
+def detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = _store(spark, "detection")
+    jobs.feature_job(_raw(spark, base_dir), store)
+    written, _, _ = jobs.detection_job(store, DEFAULT_RUN_AT)
+    return written
+
+
+def report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = _store(spark, "report")
+    jobs.feature_job(_raw(spark, base_dir), store)
+    jobs.detection_job(store, DEFAULT_RUN_AT)
+    return jobs.report_job(store)
+
+
+def full_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.full_job(_raw(spark, base_dir), _store(spark, "full"), DEFAULT_RUN_AT)
+
+
+def run_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append an audit row for a rule-based detection run over the tables."""
+    raw = _raw(spark, base_dir)
+    store = _store(spark, "audit")
+    audit.seed_audit(store, raw.run_history)
+    began = dt.datetime.now()
+    scored = _rule_scored(spark, base_dir)
+    counts = scored.agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("is_anomaly").alias("anomalies")
+    ).first()
+    elapsed = (dt.datetime.now() - began).total_seconds()
+    return audit.append_run(
+        store, DEFAULT_RUN_AT, "SUCCESS", counts["rows"], counts["anomalies"], elapsed, "0 alerts sent"
+    )
+
+
+def bar_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the delivered lines month of landing by month, oldest first."""
+    raw = _raw(spark, base_dir)
+    store = _store(spark, "merge")
+    landed = raw.deliveries.select(
+        "delivery_id", F.date_format("received_at", "yyyy-MM").alias("_landing")
+    )
+    months = [r["_landing"] for r in landed.select("_landing").distinct().orderBy("_landing").collect()]
+    lines = raw.vendor_bars.join(landed, "delivery_id", "inner")
+    for month in months:
+        batch = lines.where(F.col("_landing") == month).select(*raw.vendor_bars.columns)
+        merge.merge_batch(store, batch, raw.deliveries)
+    return merge.read_curated(store)
+
+
+def ingest_bar_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every landed file, then run again to show a rerun adds nothing."""
+    raw = _raw(spark, base_dir)
+    store = _store(spark, "ingest")
+    ingest.ingest_lines(store, raw.download_lines)
+    ingest.ingest_lines(store, raw.download_lines)
+    return ingest.landed_bars(store)
