@@ -22,6 +22,7 @@ from barwatch.plans.storage import TableStore
 from barwatch.session import work_dir
 from barwatch.sources import csv_lines, ingest
 from barwatch.sources.tables import RawTables
+from barwatch.streaming import bars as live
 
 # Clock used when a query stamps rows with the detection or alert time; a
 # fixed value keeps reruns of the catalogue reproducible.
@@ -376,3 +377,52 @@ def ingest_bar_files(spark: SparkSession, base_dir: str) -> DataFrame:
     ingest.ingest_lines(store, raw.download_lines)
     ingest.ingest_lines(store, raw.download_lines)
     return ingest.landed_bars(store)
+
+
+# Streams ------------------------------------------------------------------------
+# Each reads the vendor lines with the streaming file source and runs until the
+# files present have been processed (an "available now" trigger).
+
+def _vendor_line_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return live.line_stream(spark, base_dir, file_glob="vendor_bars.parquet")
+
+
+def bar_stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = _raw(spark, base_dir)
+    store = _store(spark, "stream-dedup")
+    query = live.start_curated_stream(
+        _vendor_line_stream(spark, base_dir), raw.deliveries, store, store.path("_checkpoint")
+    )
+    query.awaitTermination()
+    return merge.read_curated(store)
+
+
+def streaming_band_volume_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = _raw(spark, base_dir)
+    store = _store(spark, "stream-flags")
+    query = live.start_band_volume_stream(
+        _vendor_line_stream(spark, base_dir),
+        raw.deliveries,
+        raw.data_sources,
+        raw.instruments,
+        store,
+        store.path("_checkpoint"),
+    )
+    query.awaitTermination()
+    return live.read_flags(store)
+
+
+def streaming_anomaly_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = _raw(spark, base_dir)
+    store = _store(spark, "stream-alerts")
+    query = live.start_alert_stream(
+        _vendor_line_stream(spark, base_dir),
+        raw.deliveries,
+        raw.data_sources,
+        raw.instruments,
+        store,
+        clock=lambda: DEFAULT_RUN_AT,
+        checkpoint=store.path("_checkpoint"),
+    )
+    query.awaitTermination()
+    return live.read_alert_log(store)
