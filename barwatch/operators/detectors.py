@@ -158,6 +158,49 @@ def rule_based_scoring(market: DataFrame, keys=KEYS) -> DataFrame:
     return _ordered(grade(scored), cols)
 
 
+def _forest_stage(
+    rows: DataFrame,
+    keys: list[str],
+    time_col: str,
+    keep_cols: list[str],
+    n_trees: int,
+    max_samples: int,
+    seed: int,
+    contamination: float,
+    out: str,
+) -> DataFrame:
+    """Run the per-series forest over ``rows`` and return ``keep_cols`` plus the flag.
+
+    The kept columns travel through the Arrow batches unchanged, which is
+    cheaper than fitting on a pruned copy and joining the flags back (two
+    more shuffles, and the rows' whole lineage computed twice).
+    """
+    group_cols = keys or ["_series"]
+    z = standardize_features(rows, keys=keys)
+    if not keys:
+        z = z.withColumn("_series", F.lit(0))
+    feature_cols = [v for k, v in FOREST_FEATURES.items() if k in rows.columns]
+    passed = list(dict.fromkeys(group_cols + [time_col] + keep_cols))
+    slim = z.select(*passed, *feature_cols)
+    out_schema = StructType(
+        [slim.schema[c] for c in passed] + [StructField(out, BooleanType(), False)]
+    )
+    fit_group = forest_model.forest_flags_for_group
+
+    def fit(pdf):
+        return fit_group(
+            pdf, passed, time_col, feature_cols, out, n_trees, max_samples, seed, contamination
+        )
+
+    # Fitting is CPU-bound Python work: spread the series over at least as
+    # many tasks as the cluster has cores, instead of letting adaptive
+    # execution pack the (small) rows into a few partitions.
+    spark = slim.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, 1) * 2
+    flagged = slim.repartition(tasks, *group_cols).groupBy(*group_cols).applyInPandas(fit, out_schema)
+    return flagged.select(*keep_cols, out)
+
+
 def forest_flags(
     market: DataFrame,
     keys=KEYS,
@@ -174,35 +217,20 @@ def forest_flags(
     forest for each symbol is fitted in one ``applyInPandas`` task.
     """
     keys = list(keys)
-    group_cols = keys or ["_series"]
-    z = standardize_features(market, keys=keys)
-    if not keys:
-        z = z.withColumn("_series", F.lit(0))
-    feature_cols = [v for k, v in FOREST_FEATURES.items() if k in market.columns]
-    slim = z.select(*group_cols, time_col, *feature_cols)
-    out_schema = StructType(
-        [slim.schema[c] for c in group_cols + [time_col]]
-        + [StructField(out, BooleanType(), False)]
+    return _forest_stage(
+        market, keys, time_col, keys + [time_col], n_trees, max_samples, seed, contamination, out
     )
 
-    fit_group = forest_model.forest_flags_for_group
-
-    def fit(pdf):
-        return fit_group(
-            pdf, group_cols, time_col, feature_cols, out, n_trees, max_samples, seed, contamination
-        )
-
-    flags = slim.groupBy(*group_cols).applyInPandas(fit, out_schema)
-    return flags if keys else flags.drop("_series")
-
 
 def detect_anomalies(market: DataFrame, keys=KEYS, time_col: str = TIME, seed: int = 42) -> DataFrame:
-    """Score every market row with all five detectors and grade the vote."""
+    """Score every market row with all five detectors and grade the vote.
+
+    The four rule flags are window expressions; the scored rows then pass
+    once through the per-symbol forest, which appends ``flag_iforest``.
+    """
     keys = list(keys)
     cols = list(market.columns)
-    flags = forest_flags(market, keys=keys, time_col=time_col, seed=seed)
     ruled = _rule_flags(market, keys)
-    joined = ruled.join(flags, keys + [time_col], "left").withColumn(
-        "flag_iforest", F.coalesce(F.col("flag_iforest"), F.lit(False))
-    )
-    return _ordered(grade(joined), cols)
+    keep = list(ruled.columns)
+    scored = _forest_stage(ruled, keys, time_col, keep, 200, 256, seed, 0.04, "flag_iforest")
+    return _ordered(grade(scored), cols)

@@ -49,7 +49,8 @@ def _grow(
     leaf_size = np.zeros(total, dtype=np.int64)
     is_leaf = np.zeros(total, dtype=bool)
 
-    sample = np.stack([rng.choice(n, psi, replace=False) for _ in range(n_trees)])
+    # Each tree's rows without replacement: the first psi of a random permutation.
+    sample = rng.permuted(np.tile(np.arange(n), (n_trees, 1)), axis=1)[:, :psi]
     tree_of = np.repeat(np.arange(n_trees), psi)
     rows = sample.reshape(-1)
     node = np.zeros(n_trees * psi, dtype=np.int64)
@@ -60,12 +61,18 @@ def _grow(
             break
         gid = tree_of[open_pts] * width + node[open_pts]
         pts = rows[open_pts]
-        nodes, inverse, sizes = np.unique(gid, return_inverse=True, return_counts=True)
         vals = x[pts]
-        lo = np.full((nodes.size, n_features), np.inf)
-        hi = np.full((nodes.size, n_features), -np.inf)
-        np.minimum.at(lo, inverse, vals)
-        np.maximum.at(hi, inverse, vals)
+        # Group the points of each open node together, then reduce per node.
+        order = np.argsort(gid, kind="stable")
+        g_sorted = gid[order]
+        starts = np.flatnonzero(np.r_[True, g_sorted[1:] != g_sorted[:-1]])
+        nodes = g_sorted[starts]
+        sizes = np.diff(np.r_[starts, g_sorted.size])
+        v_sorted = vals[order]
+        lo = np.minimum.reduceat(v_sorted, starts, axis=0)
+        hi = np.maximum.reduceat(v_sorted, starts, axis=0)
+        inverse = np.empty(order.size, dtype=np.int64)
+        inverse[order] = np.repeat(np.arange(nodes.size), sizes)
         spread = hi > lo
         splittable = spread.any(axis=1) & (sizes > 1) & (depth < max_depth)
 
@@ -142,7 +149,7 @@ def flag_most_isolated(scores: np.ndarray, contamination: float = 0.04) -> np.nd
 
 def forest_flags_for_group(
     pdf: pd.DataFrame,
-    key_cols: list[str],
+    keep_cols: list[str],
     time_col: str,
     feature_cols: list[str],
     out_col: str,
@@ -151,14 +158,17 @@ def forest_flags_for_group(
     seed: int,
     contamination: float,
 ) -> pd.DataFrame:
-    """Fit and score one symbol; rows are sorted by time so results never
-    depend on how Spark ordered the group."""
+    """Fit and score one symbol and return ``keep_cols`` plus the flag.
+
+    Rows are sorted by time first, so the result never depends on how Spark
+    ordered the group.
+    """
     pdf = pdf.sort_values(time_col, kind="mergesort").reset_index(drop=True)
     x = pdf[feature_cols].to_numpy(dtype=float) if feature_cols else np.zeros((len(pdf), 0))
     if x.shape[1] == 0:
         flags = np.zeros(len(pdf), dtype=bool)
     else:
         flags = flag_most_isolated(isolation_scores(x, n_trees, max_samples, seed), contamination)
-    out = pdf[key_cols + [time_col]].copy()
+    out = pdf[keep_cols].copy()
     out[out_col] = flags
     return out
