@@ -310,3 +310,24 @@ def anomaly_breadth_by_day(scored: DataFrame) -> DataFrame:
         F.count_if(F.col("severity") == "Critical").alias("critical"),
     )
     return out.withColumn("share", F.col("anomalous") / F.col("symbols"))
+
+
+def retro_flag_changes(scored_1: DataFrame, scored_2: DataFrame, end_1) -> DataFrame:
+    """Days up to ``end_1`` whose anomaly status differs between two scorings.
+
+    ``scored_1`` covers bars up to ``end_1``, ``scored_2`` a later end; since
+    detectors use whole histories, the later bars can move earlier days.
+    Only days present in both scorings are compared.
+    """
+    first = scored_1.where(F.col("date") <= F.lit(end_1).cast("date")).select(
+        "symbol", "date", F.col("anomaly_score").alias("score_1"),
+        F.col("severity").alias("severity_1"), F.col("is_anomaly").alias("_a1"),
+    )
+    second = scored_2.select(
+        "symbol", "date", F.col("anomaly_score").alias("score_2"),
+        F.col("severity").alias("severity_2"), F.col("is_anomaly").alias("_a2"),
+    )
+    changed = (F.col("_a1") != F.col("_a2")) | (F.col("severity_1") != F.col("severity_2"))
+    return first.join(second, ["symbol", "date"], "inner").where(changed).select(
+        "symbol", "date", "score_1", "severity_1", "score_2", "severity_2"
+    )

@@ -426,3 +426,18 @@ def streaming_anomaly_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return live.read_alert_log(store)
+
+
+# Day whose scoring is compared against a scoring with every later bar.
+RETRO_FIRST_END = "2025-12-31"
+
+
+def _rule_scored_until(spark: SparkSession, base_dir: str, end) -> DataFrame:
+    return detectors.rule_based_scoring(_market(spark, base_dir, end=end))
+
+
+def retro_flag_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status changes of days up to the end of 2025 once all later bars are scored."""
+    early = _rule_scored_until(spark, base_dir, RETRO_FIRST_END)
+    late = detectors.rule_based_scoring(_market(spark, base_dir))
+    return reports.retro_flag_changes(early, late, RETRO_FIRST_END)

@@ -83,3 +83,24 @@ def test_top_k_and_latest(spark):
     assert [(r["rank"], r.date.day) for r in top] == [(1, 2), (2, 3)]
     latest = reports.latest_indicators(df).first()
     assert latest.date.day == 4 and latest.daily_return_pct is None
+
+
+def test_retro_flag_changes_against_brute_force(spark, sf0001):
+    from barwatch.plans import catalog
+
+    got = {(r.symbol, r.date): tuple(r)[2:] for r in catalog.retro_flag_changes(spark, sf0001).collect()}
+    early = {
+        (r.symbol, r.date): (r.anomaly_score, r.severity, r.is_anomaly)
+        for r in catalog._rule_scored_until(spark, sf0001, catalog.RETRO_FIRST_END).collect()
+    }
+    late = {
+        (r.symbol, r.date): (r.anomaly_score, r.severity, r.is_anomaly)
+        for r in catalog.rule_based_scoring(spark, sf0001).collect()
+    }
+    cutoff = dt.date.fromisoformat(catalog.RETRO_FIRST_END)
+    expected = {
+        k: (a[0], a[1], late[k][0], late[k][1])
+        for k, a in early.items()
+        if k in late and k[1] <= cutoff and (a[1] != late[k][1] or a[2] != late[k][2])
+    }
+    assert got == expected
