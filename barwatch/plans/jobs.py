@@ -23,6 +23,7 @@ from barwatch.plans.storage import TableStore, empty_anomalies
 from barwatch.schema import ANOMALY_COLUMNS, MARKET_COLUMNS
 from barwatch.sources.tables import RawTables
 
+BARS_TABLE = "bars"
 MARKET_TABLE = "market_data"
 FINGERPRINT_TABLE = "market_data_fingerprints"
 ANOMALY_TABLE = "anomalies"
@@ -71,9 +72,12 @@ def feature_job(
     The views ``daily_summary`` and ``symbol_stats`` are session views over
     the stored table. Returns ``market_data`` as read back.
     """
-    bars = bars_ops.load_bars(
+    loaded = bars_ops.load_bars(
         raw.vendor_bars, raw.deliveries, raw.data_sources, raw.instruments, start=start, end=end
     )
+    # The raw dedup is the heaviest step; store its result once and derive
+    # both the indicators and the change fingerprints from the stored bars.
+    bars = store.replace(BARS_TABLE, loaded, sort_by=("symbol", "date"))
     market = indicators.engineer_features(bars)
     stored = store.replace(MARKET_TABLE, market, sort_by=("symbol", "date"))
     _notify(on_write, MARKET_TABLE)

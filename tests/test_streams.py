@@ -1,5 +1,6 @@
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barwatch.operators import deliveries as ops
@@ -15,9 +16,8 @@ def test_stream_survives_restart_and_late_files(spark, sf0001):
     store = TableStore(spark, tempfile.mkdtemp(prefix="barwatch-stream-"))
     checkpoint = store.path("_checkpoint")
     # Land the lines as three files, newest deliveries first, so backfills arrive late.
-    order = raw.deliveries.select("delivery_id", F.ntile(3).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(F.desc("received_at"), "delivery_id")
-    ).alias("part"))
+    newest_first = Window.orderBy(F.desc("received_at"), "delivery_id")
+    order = raw.deliveries.select("delivery_id", F.ntile(3).over(newest_first).alias("part"))
     lines = raw.vendor_bars.join(order, "delivery_id", "left").fillna({"part": 3})
     for part in (1, 2, 3):
         batch = lines.where(F.col("part") == part).select(*raw.vendor_bars.columns)
