@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barwatch.functions.columns import round_half_even_exact, signed_fixed
 from barwatch.functions.ranking import global_row_number
 from barwatch.schema import ANOMALY_COLUMNS, MARKET_COLUMNS
+from barwatch.session import join_dimension
 
 HISTOGRAM_BINS = 40
 ALERT_SEVERITIES = ("High", "Critical")
@@ -331,3 +332,21 @@ def retro_flag_changes(scored_1: DataFrame, scored_2: DataFrame, end_1) -> DataF
     return first.join(second, ["symbol", "date"], "inner").where(changed).select(
         "symbol", "date", "score_1", "severity_1", "score_2", "severity_2"
     )
+
+
+def sector_anomaly_breadth(scored: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Per sector and trading day: symbols scored, anomalous and Critical.
+
+    Tells a sector-wide move from a single-name event. Symbols missing from
+    the instrument list, or listed without a sector, fall under a NULL
+    sector. The sector lookup is one small row per symbol.
+    """
+    sectors = instruments.select("symbol", "sector")
+    flags = scored.select("symbol", "date", "is_anomaly", "severity")
+    tagged = join_dimension(flags, sectors, "symbol", "left")
+    out = tagged.groupBy("sector", "date").agg(
+        F.count(F.lit(1)).alias("symbols"),
+        F.count_if("is_anomaly").alias("anomalous"),
+        F.count_if(F.col("severity") == "Critical").alias("critical"),
+    )
+    return out.withColumn("share", F.col("anomalous") / F.col("symbols"))

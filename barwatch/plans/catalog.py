@@ -441,3 +441,8 @@ def retro_flag_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     early = _rule_scored_until(spark, base_dir, RETRO_FIRST_END)
     late = detectors.rule_based_scoring(_market(spark, base_dir))
     return reports.retro_flag_changes(early, late, RETRO_FIRST_END)
+
+
+def sector_anomaly_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = _raw(spark, base_dir)
+    return reports.sector_anomaly_breadth(_rule_scored(spark, base_dir), raw.instruments)

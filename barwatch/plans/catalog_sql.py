@@ -531,3 +531,12 @@ ALERTS_SQL = _with(
     || '/5 — ' || anomaly_direction AS message
 FROM anomalies WHERE severity IN ('High', 'Critical')""",
 )
+SECTOR_ANOMALY_BREADTH_SQL = _with(
+    SCORED_CTE,
+    """SELECT i.sector, s.date, count(*)::BIGINT AS symbols,
+  count(*) FILTER (WHERE s.is_anomaly)::BIGINT AS anomalous,
+  count(*) FILTER (WHERE s.severity = 'Critical')::BIGINT AS critical,
+  count(*) FILTER (WHERE s.is_anomaly) / count(*) AS share
+FROM scored s LEFT JOIN instruments i ON s.symbol = i.symbol
+GROUP BY i.sector, s.date""",
+)
