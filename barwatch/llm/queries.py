@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwatch.llm.byte_bpe import decode_ids, encode_texts
+from barwatch.llm.jaccard_join import similar_groups
 from barwatch.llm.language_id import identify_language, train_languages
 from barwatch.llm.packing import pack_documents
 from barwatch.llm.quality_classifier import score_quality, train_quality
@@ -109,3 +110,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, from a cache that starts empty."""
     counts = count_tokens(table(spark, folder, "documents"), tokenizer_path(BYTE_TOKENIZER), work_dir(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest id among those that share most of its text."""
+    return similar_groups(table(spark, folder, "documents"))
