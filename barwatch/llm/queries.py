@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barwatch.llm.byte_bpe import decode_ids, encode_texts
 from barwatch.llm.jaccard_join import similar_groups
 from barwatch.llm.language_id import identify_language, train_languages
+from barwatch.llm.nearest_vectors import nearest_vectors
 from barwatch.llm.packing import pack_documents
 from barwatch.llm.quality_classifier import score_quality, train_quality
 from barwatch.llm.quality_rules import judge_quality
@@ -115,3 +116,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id among those that share most of its text."""
     return similar_groups(table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest embeddings of every twentieth one."""
+    return nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
