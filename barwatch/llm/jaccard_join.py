@@ -113,28 +113,44 @@ def search(left: list[dict], right: list[dict], percent: int) -> tuple[np.ndarra
     return i, j, common[i, j] / (both[i, j] - common[i, j])
 
 
-def nearest_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Each point with the one in its leaf that may be most similar to it."""
+def spanning_pairs(points: list[dict], percent: int) -> list[tuple[int, int]]:
+    """The most promising pairs that together connect all points of a leaf that may be similar, at most one less than points."""
+    i, j, may_be = search(points, points, percent)
+    closeness = np.full((len(points), len(points)), -1.0)
+    closeness[i, j] = may_be
+    outside = np.ones(len(points), bool)
+    best, partner = np.full(len(points), -1.0), np.zeros(len(points), np.int64)
+    pairs = []
+    for _ in points:
+        nearest = int(np.where(outside, best, -2.0).argmax())
+        if best[nearest] >= 0:
+            pairs.append((int(partner[nearest]), nearest))
+        outside[nearest] = False
+        closer = closeness[nearest] > best
+        best[closer], partner[closer] = closeness[nearest][closer], nearest
+    return pairs
+
+
+def first_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """For every leaf, a few pairs that connect its points if they are as similar as the bound allows."""
     kind = members.schema["_id"].dataType
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = set()
             for points in batch.column("points").to_pylist():
-                i, j, may_be = search(points, points, percent)
-                other = i != j
-                i, j, may_be = i[other], j[other], may_be[other]
-                order = np.lexsort((j, -may_be, i))
-                first = np.unique(i[order], return_index=True)[1]
-                for x, y in zip(i[order][first].tolist(), j[order][first].tolist()):
+                for x, y in spanning_pairs(points, percent):
                     pairs.add(tuple(sorted((points[x]["_id"], points[y]["_id"]))))
             yield as_pairs(pairs, batch.schema.field("points").type.value_type.field("_id").type)
 
     return leaves(members).select("points").mapInArrow(look, f"a {kind.simpleString()}, b {kind.simpleString()}").distinct()
 
 
-def remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs of points of a tree that may be similar and are not yet in one component."""
+def remaining_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Pairs of points of a tree that may be similar and are not yet in one component.
+
+    Without ``every``, only the most promising one for two components that meet in two leaves.
+    """
     kind = members.schema["_id"].dataType
     left = leaves(members)
     right = left.select(F.col("tree"), *(F.col(c).alias(f"{c}_b") for c in ("leaf", "points", "top", "least")))
@@ -145,10 +161,16 @@ def remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             pairs = set()
             for one, two in zip(batch.column("points").to_pylist(), batch.column("points_b").to_pylist()):
-                i, j, _ = search(one, two, percent)
-                for x, y in zip(i.tolist(), j.tolist()):
-                    if one[x]["component"] != two[y]["component"]:
-                        pairs.add(tuple(sorted((one[x]["_id"], two[y]["_id"]))))
+                i, j, may_be = search(one, two, percent)
+                names, of_point = np.unique([p["component"] for p in one + two], return_inverse=True)
+                left_name, right_name = of_point[i], of_point[len(one) + j]
+                order = np.lexsort((j, i, -may_be))
+                order = order[left_name[order] != right_name[order]]
+                if not every:
+                    both = left_name[order] * len(names) + right_name[order]
+                    order = order[np.unique(both, return_index=True)[1]]
+                for x, y in zip(i[order].tolist(), j[order].tolist()):
+                    pairs.add(tuple(sorted((one[x]["_id"], two[y]["_id"]))))
             yield as_pairs(pairs, batch.schema.field("points").type.value_type.field("_id").type)
 
     return left.join(right, "tree").where(near).select("points", "points_b").mapInArrow(look, f"a {kind.simpleString()}, b {kind.simpleString()}").distinct()
@@ -196,9 +218,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_column
     linked with nothing. Rows with equal ids count as one document. Other
     columns are not looked at.
 
-    No link is left out: copies are compared once for all, then each text with
-    the most promising partner in its leaf, and then all pairs within a tree
-    that aren't connected by then.
+    No link is left out. Copies are compared once for all. Then the most
+    promising pairs are compared, which connects large groups with few pairs,
+    and at last all pairs within a tree that still aren't connected.
     """
     texts = docs.select(F.col(id_column).alias("_id"), F.coalesce(text_column_name, F.lit("")).alias("_text"))
     kind = texts.schema["_id"].dataType.simpleString()
@@ -218,14 +240,19 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_column
     points = filled.select("_id", "n", "point").distinct()
     members = stored(trees.join(points, "_id"), "shingle-trees")
 
+    # Only these texts are ever compared.
+    compared = stored(texts.join(members.select("_id").distinct(), "_id", "left_semi"), "compared-texts")
+
     alone = members.withColumn("component", F.col("_id"))
-    links = stored(verified(stored(nearest_pairs(alone, percent), "near-pairs"), texts, width, percent), "near-links")
+    links = verified(stored(first_pairs(alone, percent), "first-pairs"), compared, width, percent)
     found = connected_components(links)
-    labelled = with_component(members, found)
-    split = labelled.groupBy("tree").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low <> _high")
-    open_trees = labelled.join(split.select("tree"), "tree", "left_semi")
-    more = verified(stored(remaining_pairs(open_trees, percent), "more-pairs"), texts, width, percent)
-    found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    for every in (False, True):
+        labelled = with_component(members, found)
+        split = labelled.groupBy("tree").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low <> _high")
+        open_trees = labelled.join(split.select("tree"), "tree", "left_semi")
+        pairs = stored(remaining_pairs(open_trees, percent, every), "more-pairs")
+        known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        found = connected_components(known.union(verified(pairs, compared, width, percent)))
 
     named = with_component(first.select("digest", F.col("_first").alias("_id")), found).select("digest", "component")
     return sets.select("_id", "n", "digest").join(named, "digest", "left").select(
