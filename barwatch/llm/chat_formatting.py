@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,23 +49,31 @@ def format_conversations(conversations: DataFrame, template: str = TURNS) -> Dat
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compiled = Template(template)
-        rows = (row for batch in batches for row in batch.to_pylist())
+        rows, ids = rows_and_type(batches)
         done, size = [], 0
         for conversation, turns in groupby(rows, key=lambda row: row["conv_id"]):
             for segment in segments(compiled.render(turns)):
                 done.append({"conv_id": conversation, **segment})
                 size += len(segment["formatted"])
                 if size > SEGMENT_CHARS:
-                    yield as_batch(done)
+                    yield as_batch(done, ids)
                     done, size = [], 0
         if done:
-            yield as_batch(done)
+            yield as_batch(done, ids)
 
     return ordered.mapInArrow(write, f"conv_id {kind}, {SEGMENTS}")
 
 
-def as_batch(rows: list[dict]) -> pa.RecordBatch:
-    ids = pa.array([r["conv_id"] for r in rows])
+def rows_and_type(batches: Iterator[pa.RecordBatch]) -> tuple[Iterator[dict], pa.DataType]:
+    """All rows of the batches one by one, and the type of their conversation ids."""
+    first = next(batches, None)
+    if first is None:
+        return iter(()), pa.null()
+    return (row for batch in chain([first], batches) for row in batch.to_pylist()), first.schema.field("conv_id").type
+
+
+def as_batch(rows: list[dict], kind: pa.DataType) -> pa.RecordBatch:
+    ids = pa.array([r["conv_id"] for r in rows], kind)
     others = [pa.array([r[f.name] for r in rows], f.type) for f in ARROW_SEGMENTS]
     return pa.RecordBatch.from_arrays([ids, *others], ["conv_id", *ARROW_SEGMENTS.names])
 
@@ -95,9 +103,10 @@ def read_back(formatted: DataFrame) -> DataFrame:
     kind = formatted.schema["conv_id"].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
+        rows, ids = rows_and_type(batches)
         for conversation, parts in groupby(rows, key=lambda row: row["conv_id"]):
-            yield pa.RecordBatch.from_pylist([digest(conversation, parts)])
+            found = pa.RecordBatch.from_pylist([digest(conversation, parts)])
+            yield found.set_column(0, "conv_id", pa.array([conversation], ids))
 
     fields = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
     return formatted.mapInArrow(read, f"conv_id {kind}, {fields}")

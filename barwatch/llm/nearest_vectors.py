@@ -217,7 +217,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_column
         .agg(F.sort_array(F.collect_list(F.struct("_place", "found", "score"))).alias("answers"))
     )
     others = F.slice(F.filter("answers", lambda a: a["found"] != F.col("_id")), 1, k)
-    listed = asked.join(answers.withColumnRenamed("query", "_key"), "_key").select("_id", F.posexplode(others).alias("_at", "answer"))
+    own = asked.join(answers.withColumnRenamed("query", "_key"), "_key").select("_id", others.alias("others"))
+    listed = own.select("_id", F.posexplode("others").alias("_at", "answer"))
     return listed.select(
         F.col("_id").alias("query_id"),
         (F.col("_at") + 1).alias("rank"),
