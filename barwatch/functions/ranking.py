@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwatch.session import checkpoint_root, join_dimension
+from barwatch.session import checkpoint_root
 
 
 def global_row_number(df: DataFrame, order_by: list[Column | str], name: str, start: int = 1) -> DataFrame:
@@ -36,7 +36,6 @@ def global_row_number(df: DataFrame, order_by: list[Column | str], name: str, st
     offsets = sizes.select(
         "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
     )
-    bound = max(numbered.rdd.getNumPartitions(), 1)
-    joined = join_dimension(numbered, offsets, "_part", "inner", max_rows=bound)
+    joined = numbered.join(offsets, "_part", "inner")
     position = F.col("_before") + (F.col("_pos") - F.col("_first")) + F.lit(start)
     return joined.withColumn(name, position).drop("_part", "_pos", "_first", "_before")

@@ -10,19 +10,35 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwatch.functions.columns import flag
-from barwatch.session import join_dimension
 
 DEFAULT_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
-def _accuracy(eps: float) -> int:
-    # percentile_approx guarantees a rank error of at most n / accuracy; a
-    # factor of two keeps the stated eps with room to spare.
-    return max(int(math.ceil(2.0 / eps)), 1)
+def _quantiles(market: DataFrame, probs, eps: float, column: str) -> DataFrame:
+    """(symbol, n, values): per symbol an observed value near rank p*n for each p.
+
+    A sketch's rank can be off by one besides its relative error, which is too
+    much for a series of few values. Series of up to ``10 / eps`` values are
+    therefore kept as they are and give the value of the nearest rank; the
+    sketch of a longer one has room for the one rank.
+    """
+    x = F.col(column)
+    known = market.where(x.isNotNull()).select("symbol", x.alias("_x"), F.count(F.lit(1)).over(Window.partitionBy("symbol")).alias("_n"))
+    few = F.col("_n") <= math.ceil(10 / eps)
+    stats = known.groupBy("symbol").agg(
+        F.first("_n").alias("n"),
+        F.sort_array(F.collect_list(F.when(few, F.col("_x")))).alias("_all"),
+        F.percentile_approx("_x", F.array(*[F.lit(float(p)) for p in probs]), math.ceil(4 / eps)).alias("_near"),
+    )
+    values = []
+    for i, p in enumerate(probs):
+        rank = F.greatest(F.lit(1), F.least(F.col("n"), F.floor(F.col("n") * F.lit(float(p)) + 0.5))).cast("int")
+        values.append(F.when(F.size("_all") > 0, F.try_element_at("_all", rank)).otherwise(F.col("_near")[i]))
+    return stats.select("symbol", "n", F.array(*values).alias("values"))
 
 
 def return_quantiles(
@@ -32,18 +48,11 @@ def return_quantiles(
 
     Values are always observed returns, never interpolated.
     """
-    x = F.col(column)
     probs_col = F.array(*[F.lit(float(p)) for p in probs])
-    stats = market.where(x.isNotNull()).groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(x, probs_col, _accuracy(eps)).alias("_values"),
-    )
-    pairs = stats.select(
-        "symbol", "n", F.explode(F.arrays_zip(probs_col.alias("p"), F.col("_values").alias("value"))).alias("_pv")
-    )
-    return pairs.select(
-        "symbol", F.col("_pv.p").alias("p"), "n", F.col("_pv.value").alias("value")
+    pairs = _quantiles(market, probs, eps, column).select(
+        "symbol", "n", F.explode(F.arrays_zip(probs_col.alias("p"), F.col("values").alias("value"))).alias("_pv")
     )
+    return pairs.select("symbol", F.col("_pv.p").alias("p"), "n", F.col("_pv.value").alias("value"))
 
 
 def approx_iqr_flags(
@@ -56,13 +65,11 @@ def approx_iqr_flags(
     """Quartile-fence flags from approximate quartiles (rank error eps*n).
 
     The per-symbol quartiles are one small row per symbol, joined back to
-    the rows (broadcast when their count is proven small).
+    the rows.
     """
     x = F.col(column)
-    quartiles = market.where(x.isNotNull()).groupBy("symbol").agg(
-        F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.75)), _accuracy(eps)).alias("_q")
-    )
-    joined = join_dimension(market.select("symbol", "date", column), quartiles, "symbol", "left")
+    quartiles = _quantiles(market, (0.25, 0.75), eps, column).select("symbol", F.col("values").alias("_q"))
+    joined = market.select("symbol", "date", column).join(quartiles, "symbol", "left")
     q1, q3 = F.col("_q")[0], F.col("_q")[1]
     spread = q3 - q1
     outside = (x < q1 - F.lit(multiplier) * spread) | (x > q3 + F.lit(multiplier) * spread)

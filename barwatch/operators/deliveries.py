@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from barwatch.functions.columns import nan_to_null
 from barwatch.schema import PRICE_COLUMNS
-from barwatch.session import join_dimension
 
 _BAR_VALUES = ("open", "high", "low", "close", "adj_close", "volume")
 
@@ -41,7 +40,7 @@ def dated_lines(vendor_bars: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     meta = deliveries.select("delivery_id", "source_id", "received_at")
     lines = clean_lines(vendor_bars).where(F.col("bar_date").isNotNull())
-    return join_dimension(lines, meta, "delivery_id", "inner")
+    return lines.join(meta, "delivery_id", "inner")
 
 
 def latest_delivery(vendor_bars: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -69,7 +68,7 @@ def latest_delivery(vendor_bars: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def _with_priority(latest: DataFrame, data_sources: DataFrame) -> DataFrame:
     ranks = data_sources.select("source_id", "priority")
-    return join_dimension(latest, ranks, "source_id", "inner")
+    return latest.join(ranks, "source_id", "inner")
 
 
 def source_fallback(latest: DataFrame, data_sources: DataFrame) -> DataFrame:
@@ -96,7 +95,7 @@ def attach_company(df: DataFrame, instruments: DataFrame) -> DataFrame:
     included. A missing row or a NULL name falls back to the symbol itself.
     """
     names = instruments.select("symbol", F.col("company").alias("_company"))
-    joined = join_dimension(df, names, "symbol", "left")
+    joined = df.join(names, "symbol", "left")
     return joined.withColumn(
         "company", F.coalesce(F.col("_company"), F.col("symbol"))
     ).drop("_company")
@@ -218,7 +217,7 @@ def symbol_fallbacks(
     )
     chosen = chosen_sources(latest, data_sources)
     vendors = data_sources.select("source_id", "source_name", "is_backup")
-    with_vendor = join_dimension(chosen, vendors, "source_id", "inner")
+    with_vendor = chosen.join(vendors, "source_id", "inner")
     return (
         requested.join(with_vendor, "symbol", "left")
         .where(F.col("source_id").isNull() | F.col("is_backup"))
@@ -284,7 +283,7 @@ def validate_bars(vendor_bars: DataFrame, deliveries: DataFrame) -> tuple[DataFr
     vendor's empty day) and an open outside the low-high range are valid.
     """
     owners = deliveries.select("delivery_id", F.col("symbol").alias("_delivery_symbol"))
-    checked = join_dimension(vendor_bars, owners, "delivery_id", "left").withColumn(
+    checked = vendor_bars.join(owners, "delivery_id", "left").withColumn(
         "reason", _first_broken_rule()
     )
     valid = checked.where(F.col("reason").isNull()).select(*vendor_bars.columns)

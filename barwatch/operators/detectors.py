@@ -193,10 +193,11 @@ def _forest_stage(
         )
 
     # Fitting is CPU-bound Python work: spread the series over at least as
-    # many tasks as the cluster has cores, instead of letting adaptive
-    # execution pack the (small) rows into a few partitions.
+    # many tasks as the cluster has cores, and as many as the session shuffles
+    # data of this size into, instead of letting adaptive execution pack the
+    # (small) rows into a few partitions.
     spark = slim.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, 1) * 2
+    tasks = max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     flagged = slim.repartition(tasks, *group_cols).groupBy(*group_cols).applyInPandas(fit, out_schema)
     return flagged.select(*keep_cols, out)
 

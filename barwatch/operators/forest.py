@@ -88,7 +88,8 @@ def _grow(
         idx = np.arange(nodes.size)
         f_lo = lo[idx, chosen]
         f_hi = hi[idx, chosen]
-        cut = f_lo + rng.random(nodes.size) * (f_hi - f_lo)
+        # Above the smallest value even after rounding, so that both sides hold points.
+        cut = np.maximum(f_lo + rng.random(nodes.size) * (f_hi - f_lo), np.nextafter(f_lo, f_hi))
         feature[nodes[splittable]] = chosen[splittable]
         threshold[nodes[splittable]] = cut[splittable]
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from barwatch.functions.columns import round_half_even_exact, signed_fixed
 from barwatch.functions.ranking import global_row_number
 from barwatch.schema import ANOMALY_COLUMNS, MARKET_COLUMNS
-from barwatch.session import join_dimension
 
 HISTOGRAM_BINS = 40
 ALERT_SEVERITIES = ("High", "Critical")
@@ -343,7 +342,7 @@ def sector_anomaly_breadth(scored: DataFrame, instruments: DataFrame) -> DataFra
     """
     sectors = instruments.select("symbol", "sector")
     flags = scored.select("symbol", "date", "is_anomaly", "severity")
-    tagged = join_dimension(flags, sectors, "symbol", "left")
+    tagged = flags.join(sectors, "symbol", "left")
     out = tagged.groupBy("sector", "date").agg(
         F.count(F.lit(1)).alias("symbols"),
         F.count_if("is_anomaly").alias("anomalous"),

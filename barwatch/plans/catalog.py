@@ -19,7 +19,7 @@ from barwatch.operators import detectors, indicators, reports
 from barwatch.operators import approx as approx_ops
 from barwatch.plans import audit, jobs, merge
 from barwatch.plans.storage import TableStore
-from barwatch.session import work_dir
+from barwatch.session import is_folder, work_dir
 from barwatch.sources import csv_lines, ingest
 from barwatch.sources.tables import RawTables
 from barwatch.streaming import bars as live
@@ -84,7 +84,9 @@ def attach_company(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_bars_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed, _ = csv_lines.parse_download_lines(_raw(spark, base_dir).download_lines)
+    """Parsed bars; lines that can't be read are stored as a quarantine table."""
+    parsed, quarantine = csv_lines.parse_download_lines(_raw(spark, base_dir).download_lines)
+    _store(spark, "csv").replace("quarantined_lines", quarantine)
     return parsed
 
 
@@ -116,7 +118,7 @@ def delivery_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = _raw(spark, base_dir)
     _, rejected = bars_ops.validate_bars(raw.vendor_bars, raw.deliveries)
-    return rejected
+    return _store(spark, "validation").replace("rejected_bars", rejected)
 
 
 def restated_bars(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -307,7 +309,11 @@ def anomaly_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.alerts(_rule_anomalies(spark, base_dir), DEFAULT_RUN_AT)
+    """The alerts, also written as one JSON document each."""
+    store = _store(spark, "alerts")
+    rows = store.replace("alert_rows", reports.alerts(_rule_anomalies(spark, base_dir), DEFAULT_RUN_AT))
+    store.write_json(jobs.ALERT_TABLE, reports.alert_documents(rows))
+    return rows
 
 
 # Stored-table jobs ------------------------------------------------------------
@@ -363,7 +369,9 @@ def bar_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
         "delivery_id", F.date_format("received_at", "yyyy-MM").alias("_landing")
     )
     months = [r["_landing"] for r in landed.select("_landing").distinct().orderBy("_landing").collect()]
-    lines = raw.vendor_bars.join(landed, "delivery_id", "inner")
+    # Split by landing month once; each batch then reads only its own lines.
+    raw.vendor_bars.join(landed, "delivery_id").write.partitionBy("_landing").parquet(store.path("landed_lines"))
+    lines = store.read("landed_lines")
     for month in months:
         batch = lines.where(F.col("_landing") == month).select(*raw.vendor_bars.columns)
         merge.merge_batch(store, batch, raw.deliveries)
@@ -384,6 +392,10 @@ def ingest_bar_files(spark: SparkSession, base_dir: str) -> DataFrame:
 # files present have been processed (an "available now" trigger).
 
 def _vendor_line_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The table's lines, whether it is one file or a folder of part files."""
+    path = f"{base_dir}/vendor_bars.parquet"
+    if is_folder(spark, path):
+        return live.line_stream(spark, path)
     return live.line_stream(spark, base_dir, file_glob="vendor_bars.parquet")
 
 

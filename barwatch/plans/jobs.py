@@ -27,6 +27,8 @@ BARS_TABLE = "bars"
 MARKET_TABLE = "market_data"
 FINGERPRINT_TABLE = "market_data_fingerprints"
 ANOMALY_TABLE = "anomalies"
+SEVERITY_TABLE = "anomaly_severities"
+COUNT_TABLE = "anomaly_counts"
 ALERT_TABLE = "alerts"
 REPORT_TABLES = (
     "price_history",
@@ -54,7 +56,8 @@ def bar_fingerprints(bars: DataFrame) -> DataFrame:
     to hash collisions); computed as a grouped aggregate, it never moves a
     symbol's bars into one task.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in bars.columns])
+    # The hash passes over nulls, so which columns are null is hashed as well.
+    row_hash = F.xxhash64(*bars.columns, *[F.col(c).isNull() for c in bars.columns])
     return bars.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("bars"), F.bit_xor(row_hash).alias("fingerprint")
     )
@@ -100,8 +103,8 @@ def detection_job(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Score stored market rows, replace ``anomalies`` and summarise them.
 
-    Returns (anomalies as written, severity counts, per-symbol counts); the
-    summaries are computed from the written table.
+    Returns (anomalies, severity counts, per-symbol counts), all as written;
+    the counts are those of the written anomalies.
     """
     market = store.read(MARKET_TABLE)
     if rule_only:
@@ -114,7 +117,9 @@ def detection_job(
     table = records.withColumn("is_anomaly", F.lit(True)).select(*cols)
     written = store.replace(ANOMALY_TABLE, table, sort_by=("symbol", "date"))
     _notify(on_write, ANOMALY_TABLE)
-    return written, reports.severity_counts(written), reports.anomaly_counts(written)
+    by_severity = store.replace(SEVERITY_TABLE, reports.severity_counts(written))
+    by_symbol = store.replace(COUNT_TABLE, reports.anomaly_counts(written))
+    return written, by_severity, by_symbol
 
 
 def read_anomalies(store: TableStore) -> DataFrame:
@@ -128,7 +133,7 @@ def report_job(store: TableStore, on_write: OnWrite | None = None) -> DataFrame:
     """Write the report tables behind the charts and sheets; (table_name, row_count).
 
     The listing and severity tables are written only when there is at least
-    one anomaly.
+    one anomaly. Without any, those of an earlier run are emptied.
     """
     spark = store.spark
     market = store.read(MARKET_TABLE)
@@ -143,9 +148,15 @@ def report_job(store: TableStore, on_write: OnWrite | None = None) -> DataFrame:
         "return_bands": reports.return_bands(market),
         "symbol_report": reports.symbol_report(market),
     }
+    sheets = {
+        "anomaly_listing": reports.anomaly_listing(anomalies),
+        "severity_counts": reports.severity_counts(anomalies),
+    }
     if has_anomalies:
-        tables["anomaly_listing"] = reports.anomaly_listing(anomalies)
-        tables["severity_counts"] = reports.severity_counts(anomalies)
+        tables |= sheets
+    for name in () if has_anomalies else sheets:
+        if store.exists(f"reports/{name}"):
+            store.replace(f"reports/{name}", sheets[name])
     counts = []
     for name, df in tables.items():
         written = store.replace(f"reports/{name}", df)

@@ -5,9 +5,11 @@ of the latest delivery (greatest received_at, ties to the larger
 delivery_id). Merging is a max over that order, so it is commutative and
 idempotent: batches may arrive in any order, late or twice.
 
-The table is partitioned by the bar's month. A batch rewrites only the
-months it touches (dynamic partition overwrite), so a backfill of an old
-stretch does not rewrite the whole history.
+The table only ever grows by appended winners; reading it takes the latest of
+each key. A batch therefore costs no more than its own lines, no matter how
+much history it restates, and a stop at any point loses nothing: what was
+written before stays, and a batch that is merged again changes nothing.
+``compact`` writes the current rows alone into another table.
 """
 
 from __future__ import annotations
@@ -17,7 +19,6 @@ from pyspark.sql import functions as F
 
 from barwatch.operators.deliveries import latest_delivery
 from barwatch.plans.storage import TableStore
-from barwatch.session import checkpoint_root
 
 CURATED_TABLE = "curated_bars"
 CURATED_COLUMNS = (
@@ -34,7 +35,6 @@ CURATED_COLUMNS = (
     "received_at",
 )
 _VALUES = ("open", "high", "low", "close", "adj_close", "volume")
-PARTITION = "bar_month"
 
 
 def _latest_of(rows: DataFrame) -> DataFrame:
@@ -55,26 +55,7 @@ def merge_winners(store: TableStore, winners: DataFrame, table: str = CURATED_TA
     ``winners`` has the curated columns. A stored row is replaced only by a
     line from a later delivery; keys are never deleted.
     """
-    winners = winners.select(*CURATED_COLUMNS).withColumn(
-        PARTITION, F.date_format("bar_date", "yyyy-MM")
-    )
-    if store.exists(table):
-        touched = winners.select(PARTITION).distinct()
-        current = store.read(table).join(touched, PARTITION, "left_semi")
-        candidates = current.select(*CURATED_COLUMNS).unionByName(winners.select(*CURATED_COLUMNS))
-    else:
-        candidates = winners.select(*CURATED_COLUMNS)
-    merged = _latest_of(candidates).withColumn(PARTITION, F.date_format("bar_date", "yyyy-MM"))
-    checkpoint_root(store.spark)
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.repartition(PARTITION)
-        .sortWithinPartitions("symbol", "bar_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(store.path(table))
-    )
+    winners.select(*CURATED_COLUMNS).write.mode("append").parquet(store.path(table))
 
 
 def merge_batch(
@@ -85,4 +66,10 @@ def merge_batch(
 
 
 def read_curated(store: TableStore, table: str = CURATED_TABLE) -> DataFrame:
-    return store.read(table).select(*CURATED_COLUMNS)
+    """The latest line of every key."""
+    return _latest_of(store.read(table)).select(*CURATED_COLUMNS)
+
+
+def compact(store: TableStore, target: str, table: str = CURATED_TABLE) -> DataFrame:
+    """Write the current rows of ``table`` into the new table ``target``, to go on from there."""
+    return store.replace(target, read_curated(store, table), sort_by=("symbol", "bar_date"))

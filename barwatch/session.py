@@ -1,23 +1,17 @@
-"""Session-level helpers: shared work folders and size-checked broadcasts."""
+"""Session-level helpers: shared work folders and paths."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A dimension is broadcast only when it has at most this many rows; beyond it
-# the join is left to Spark (sort-merge, or AQE's own runtime choice).
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
+from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a fresh folder is
-    created and registered, so reliable checkpoints work there too.
+    A local session that names none gets a fresh temporary folder. On a
+    cluster each machine would write to a disk of its own, so that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -25,6 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="barwatch-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -36,32 +32,6 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/barwatch-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join a small dimension onto a large fact table.
-
-    The dimension is broadcast only after its row count is proven to be below
-    ``max_rows``; otherwise Spark plans an ordinary shuffle join.
-    """
-    if has_at_most(dim, max_rows):
-        dim = F.broadcast(dim)
-    return fact.join(dim, on, how)
-
-
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop FileSystem that serves ``path`` plus its Path object."""
     jvm = spark.sparkContext._jvm
@@ -73,3 +43,8 @@ def hadoop_fs(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = hadoop_fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())

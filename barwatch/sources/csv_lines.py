@@ -74,7 +74,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "line",
         symbol_from_file(F.col("file_name")).alias("symbol"),
         parsed_date.alias("date"),
-        *[F.col(f"_t_{c}").cast("double").alias(c) for c in price_names],
+        *[F.col(f"_t_{c}").try_cast("double").alias(c) for c in price_names],
         parsed_volume.alias("volume"),
         reason.alias("reason"),
     )

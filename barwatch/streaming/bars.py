@@ -12,7 +12,8 @@ The detectors read whole trailing windows (bands, volume ratio) or whole
 histories (the vote), which Spark's streaming operators cannot keep as
 state. Each micro-batch therefore recomputes just the symbols it touched,
 from the curated table, with the same batch operators as the nightly job,
-and upserts their rows into the output table by symbol bucket.
+and appends their rows to the output table with its number; readers take each
+symbol's last batch.
 """
 
 from __future__ import annotations
@@ -28,12 +29,10 @@ from barwatch.operators import detectors, indicators, reports
 from barwatch.plans import merge
 from barwatch.plans.storage import TableStore
 from barwatch.schema import VENDOR_BARS
-from barwatch.session import checkpoint_root
 
 FLAGS_TABLE = "live_band_volume_flags"
 ALERT_LOG_TABLE = "live_alerts"
-BUCKET = "symbol_bucket"
-BUCKETS = 64
+BATCH = "batch_id"
 
 
 def line_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -81,32 +80,6 @@ def _bars_for(store: TableStore, symbols: DataFrame, data_sources, instruments,
     return bars_ops.attach_company(bars, instruments)
 
 
-def _upsert_by_symbol(store: TableStore, table: str, fresh: DataFrame, symbols: DataFrame) -> None:
-    """Replace the rows of ``symbols`` in ``table`` with ``fresh``, bucket by bucket."""
-    bucket = F.pmod(F.xxhash64("symbol"), F.lit(BUCKETS)).cast("int")
-    fresh = fresh.withColumn(BUCKET, bucket)
-    if store.exists(table):
-        touched = symbols.select(bucket.alias(BUCKET)).distinct()
-        kept = (
-            store.read(table)
-            .join(touched, BUCKET, "left_semi")
-            .join(symbols, "symbol", "left_anti")
-        )
-        rows = kept.unionByName(fresh)
-    else:
-        rows = fresh
-    checkpoint_root(store.spark)
-    rows = rows.checkpoint(eager=True)
-    (
-        rows.repartition(BUCKET)
-        .sortWithinPartitions("symbol", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(store.path(table))
-    )
-
-
 def start_band_volume_stream(
     lines: DataFrame,
     deliveries: DataFrame,
@@ -126,7 +99,7 @@ def start_band_volume_stream(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        symbols = _symbols_of(batch).checkpoint(eager=True)
+        symbols = _symbols_of(batch)
         merge.merge_batch(store, batch, deliveries)
         bars = _bars_for(store, symbols, data_sources, instruments, start, end)
         market = indicators.engineer_features(bars)
@@ -134,9 +107,8 @@ def start_band_volume_stream(
         fresh = flagged.select(
             "symbol", "date", "bb_upper", "bb_lower", "volume_ratio", "flag_bb", "flag_volume"
         )
-        _upsert_by_symbol(store, FLAGS_TABLE, fresh, symbols)
+        fresh.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(store.path(FLAGS_TABLE))
 
-    checkpoint_root(store.spark)
     return _run(lines, on_batch, checkpoint, available_now)
 
 
@@ -162,7 +134,7 @@ def start_alert_stream(
     clock = clock or dt.datetime.now
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        symbols = _symbols_of(batch).checkpoint(eager=True)
+        symbols = _symbols_of(batch)
         merge.merge_batch(store, batch, deliveries)
         market = indicators.engineer_features(
             _bars_for(store, symbols, data_sources, instruments, start, end)
@@ -172,14 +144,17 @@ def start_alert_stream(
         if store.exists(ALERT_LOG_TABLE):
             seen = store.read(ALERT_LOG_TABLE).select("symbol", "date", "severity")
             raised = raised.join(seen, ["symbol", "date", "severity"], "left_anti")
-        raised = raised.withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
+        raised = raised.withColumn("batch_id", F.lit(batch_id).cast("long"))
         raised.write.mode("append").parquet(store.path(ALERT_LOG_TABLE))
 
     return _run(lines, on_batch, checkpoint or store.path("_alert_stream_checkpoint"), available_now)
 
 
 def read_flags(store: TableStore) -> DataFrame:
-    return store.read(FLAGS_TABLE).drop(BUCKET)
+    """The rows of every symbol from the last micro-batch that touched it."""
+    rows = store.read(FLAGS_TABLE)
+    last = rows.groupBy("symbol").agg(F.max(BATCH).alias(BATCH))
+    return rows.join(last, ["symbol", BATCH]).dropDuplicates(["symbol", "date"]).drop(BATCH)
 
 
 def read_alert_log(store: TableStore) -> DataFrame:

@@ -20,6 +20,23 @@ def _rank_range(values, v):
     return lo, hi
 
 
+def _rank_distance(values, v, target):
+    lo, hi = _rank_range(values, v)
+    return max(lo - target, target - hi, 0)
+
+
+def _near_a_fence(values, x, eps=0.001, multiplier=2.0):
+    """Whether quartiles of an allowed rank can put the fence on either side of x."""
+    allowed = []
+    for p in (0.25, 0.75):
+        off = {v: _rank_distance(values, v, p * len(values)) for v in values}
+        limit = max(eps * len(values), 1)  # an exact quartile can lie between two values
+        allowed.append([v for v in off if off[v] <= limit])
+    lower = [a - multiplier * (b - a) for a in allowed[0] for b in allowed[1]]
+    upper = [b + multiplier * (b - a) for a in allowed[0] for b in allowed[1]]
+    return min(lower) <= x <= max(lower) or min(upper) <= x <= max(upper)
+
+
 def test_quantiles_within_rank_error(spark, sf0001):
     rets = _returns(spark, sf0001)
     rows = catalog.approx_return_quantiles(spark, sf0001).collect()
@@ -28,17 +45,19 @@ def test_quantiles_within_rank_error(spark, sf0001):
         vals = rets[r.symbol]
         n = len(vals)
         assert r.n == n and r.value in vals
-        lo, hi = _rank_range(vals, r.value)
-        target = r.p * n
-        assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+        off = _rank_distance(vals, r.value, r.p * n)
+        # Where no value is that near, as in short series, the nearest one counts.
+        assert off <= max(0.01 * n, min(_rank_distance(vals, v, r.p * n) for v in vals)) + 1e-9
 
 
-def test_approx_fences_only_differ_near_the_fence(spark, sf0001):
+def test_approx_fences_are_exact_up_to_the_rank_limit(spark, sf0001):
+    rets = _returns(spark, sf0001)
     exact = {(r.symbol, r.date): r.flag_iqr for r in catalog.iqr_flags(spark, sf0001).collect()}
     approx = {(r.symbol, r.date): r.flag_iqr for r in catalog.approx_iqr_flags(spark, sf0001).collect()}
+    market = {(r.symbol, r.date): r.daily_return_pct for r in catalog.engineer_features(spark, sf0001).collect()}
     assert exact.keys() == approx.keys()
-    differ = sum(1 for k in exact if exact[k] != approx[k])
-    assert differ <= max(2, 0.01 * len(exact))
+    for (symbol, date), flagged in approx.items():
+        assert flagged == exact[symbol, date] or _near_a_fence(rets[symbol], market[symbol, date])
 
 
 def test_distinct_symbols_per_day_close_to_exact(spark, sf001):

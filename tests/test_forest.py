@@ -21,6 +21,13 @@ def test_constant_and_single_row_series_have_no_flags():
     assert not forest.flag_most_isolated(forest.isolation_scores(np.ones((1, 4)))).any()
 
 
+def test_nearly_equal_values_never_leave_a_side_empty():
+    for seed in range(60):
+        steps = np.random.default_rng(seed).integers(0, 3, size=(60, 4))
+        x = 1.0 + steps * np.finfo(float).eps
+        assert np.isfinite(forest.isolation_scores(x, n_trees=20, seed=seed)).all()
+
+
 def test_rerun_gives_same_scores():
     x = np.random.default_rng(3).normal(size=(300, 3))
     assert np.array_equal(forest.isolation_scores(x), forest.isolation_scores(x))

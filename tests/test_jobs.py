@@ -113,3 +113,17 @@ def test_audit_ids_after_gaps(spark):
     runs = audit.append_run(store, RUN_AT, "FAILED", 5, 1, 0.1, "boom")
     rows = sorted((r.run_id, r.status, r.rows_processed) for r in runs.collect())
     assert rows == [(1, "SUCCESS", 5), (2, "FAILED", 0)]
+
+
+def test_sheets_of_an_earlier_run_are_emptied(spark, sf0001):
+    raw = RawTables(spark, sf0001)
+    store = _store(spark)
+    jobs.feature_job(raw, store)
+    found, by_severity, by_symbol = jobs.detection_job(store, RUN_AT, rule_only=True)
+    assert by_severity.count() > 0
+    assert by_symbol.count() > 0
+    jobs.report_job(store)
+    assert store.count("reports/anomaly_listing") > 0
+    store.replace_from_self(jobs.ANOMALY_TABLE, found.where("false"))
+    jobs.report_job(store)
+    assert store.count("reports/anomaly_listing") == 0 and store.count("reports/severity_counts") == 0

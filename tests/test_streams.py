@@ -4,7 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barwatch.operators import deliveries as ops
-from barwatch.plans import merge
+from barwatch.plans import catalog, merge
 from barwatch.plans.storage import TableStore
 from barwatch.sources.tables import RawTables
 from barwatch.streaming import bars as live
@@ -29,3 +29,18 @@ def test_stream_survives_restart_and_late_files(spark, sf0001):
     got = merge.read_curated(store)
     expected = ops.latest_delivery(raw.vendor_bars, raw.deliveries)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_streams_read_tables_of_many_part_files(spark, sf0001):
+    raw = RawTables(spark, sf0001)
+    folder = tempfile.mkdtemp(prefix="barwatch-parts-")
+    for name in ("deliveries", "data_sources", "instruments"):
+        getattr(raw, name).write.parquet(f"{folder}/{name}.parquet")
+    raw.vendor_bars.repartition(5).write.parquet(f"{folder}/vendor_bars.parquet")
+    one, many = catalog.bar_stream_dedup(spark, sf0001), catalog.bar_stream_dedup(spark, folder)
+    assert one.count() > 0
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+    flags = catalog.streaming_band_volume_flags(spark, folder)
+    batch = catalog.volume_spike_flags(spark, sf0001).select("symbol", "date", "flag_volume")
+    live_flags = flags.select("symbol", "date", "flag_volume")
+    assert sorted(map(tuple, live_flags.collect())) == sorted(map(tuple, batch.collect()))
