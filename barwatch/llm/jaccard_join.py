@@ -5,7 +5,8 @@ similarity of their sets reaches a limit. The sequences are hashed into a few
 groups; how many of a text's sequences fall into each is a point in space. The
 sum of the smaller coordinates of two points is the most that their sets can
 have in common, and the same holds for the boxes around leaves full of points,
-as in an R-tree. Only pairs that pass this bound are compared exactly.
+as in an R-tree. Larger sets are counted in more groups, so that the bound is
+as tight for them. Only pairs that pass this bound are compared exactly.
 
 One tree over all points would put too much into one place. Two linked sets
 always share one of their rarest sequences, so there is a small tree for each
@@ -28,8 +29,10 @@ from barwatch.llm.text_batches import slices, text_column
 from barwatch.session import work_dir
 
 # Sequences are counted in so many slots to tell rare ones from frequent ones.
-SLOT_BITS = 18
+SLOT_BITS = 20
+# Points have so many coordinates, doubled until no more than SHARE members fall into one on average.
 COORDINATES = 64
+SHARE = 8
 LEAF_POINTS = 256
 
 
@@ -73,7 +76,8 @@ def describe_sets(texts: DataFrame, width: int, percent: int, kind: str) -> Data
                 sizes.append(len(own))
                 digests.append(np.array([own.sum(), mix(own).sum()], np.uint64).tobytes())
                 keys.append(rare[:kept].view(np.int64))
-                points.append(np.bincount((own >> np.uint64(40)).astype(np.int64) % COORDINATES, minlength=COORDINATES).astype(np.int32).tobytes())
+                width_of_point = COORDINATES << max(0, (len(own) - 1) // (COORDINATES * SHARE)).bit_length()
+                points.append(np.bincount((own >> np.uint64(40)).astype(np.int64) % width_of_point, minlength=width_of_point).astype(np.uint16).tobytes())
             ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys))), pa.array(points, pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column("_id"), *columns], ["_id", "n", "digest", "keys", "point"])
@@ -92,7 +96,7 @@ def leaves(members: DataFrame) -> DataFrame:
         for batch in batches:
             tops, least = [], []
             for points in batch.column("points").to_pylist():
-                tops.append(coordinates(points).max(axis=0).tolist())
+                tops.append(folded([p["point"] for p in points], COORDINATES).max(axis=0).tolist())
                 least.append(min(p["n"] for p in points))
             yield batch.append_column("top", pa.array(tops, pa.list_(pa.int32()))).append_column("least", pa.array(least, pa.int64()))
 
@@ -100,14 +104,25 @@ def leaves(members: DataFrame) -> DataFrame:
     return packed.mapInArrow(box, f"tree bigint, leaf bigint, points array<{point}>, top array<int>, least bigint")
 
 
-def coordinates(points: list[dict]) -> np.ndarray:
-    return np.frombuffer(b"".join(p["point"] for p in points), np.int32).reshape(len(points), -1)
+def folded(points: list[bytes], width: int) -> np.ndarray:
+    """The points with only ``width`` coordinates, as if their sets had been counted in so many groups."""
+    return np.stack([np.frombuffer(p, np.uint16).reshape(-1, width).sum(axis=0, dtype=np.int32) for p in points])
 
 
 def search(left: list[dict], right: list[dict], percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of points from two leaves that the bound allows to be similar, and by how much they may be."""
-    a, b = coordinates(left), coordinates(right)
-    common = np.stack([np.minimum(row, b).sum(axis=1) for row in a])
+    common = np.zeros((len(left), len(right)), np.int64)
+    widths = [np.array([len(p["point"]) // 2 for p in side]) for side in (left, right)]
+    for one in np.unique(widths[0]).tolist():
+        for two in np.unique(widths[1]).tolist():
+            # Sets of a width are more than half as large as the largest of it, so these sizes are too far apart.
+            if 200 * min(one, two) < percent * max(one, two):
+                continue
+            rows, columns = np.flatnonzero(widths[0] == one), np.flatnonzero(widths[1] == two)
+            a = folded([left[k]["point"] for k in rows], min(one, two))
+            b = folded([right[k]["point"] for k in columns], min(one, two))
+            for row, point in zip(rows, a):
+                common[row, columns] = np.minimum(point, b).sum(axis=1)
     both = np.array([p["n"] for p in left])[:, None] + np.array([p["n"] for p in right])[None, :]
     i, j = np.nonzero((100 + percent) * common >= percent * both)
     return i, j, common[i, j] / (both[i, j] - common[i, j])
@@ -196,8 +211,11 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
                     similar.append(common > 0 and 100 * common >= percent * (len(x) + len(y) - common))
                 yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    with_a = pairs.join(texts.select(F.col("_id").alias("a"), F.col("_text").alias("_text_a")), "a")
-    with_both = with_a.join(texts.select(F.col("_id").alias("b"), F.col("_text").alias("_text_b")), "b")
+    # Few texts are in any pair; only those are moved.
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct(), "paired-ids")
+    paired = stored(texts.join(wanted, "_id", "left_semi"), "paired-texts")
+    with_a = pairs.join(paired.select(F.col("_id").alias("a"), F.col("_text").alias("_text_a")), "a")
+    with_both = with_a.join(paired.select(F.col("_id").alias("b"), F.col("_text").alias("_text_b")), "b")
     return with_both.select("a", "b", "_text_a", "_text_b").mapInArrow(compare, f"a {kind}, b {kind}").distinct()
 
 
@@ -240,11 +258,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_column
     points = filled.select("_id", "n", "point").distinct()
     members = stored(trees.join(points, "_id"), "shingle-trees")
 
-    # Only these texts are ever compared.
-    compared = stored(texts.join(members.select("_id").distinct(), "_id", "left_semi"), "compared-texts")
-
     alone = members.withColumn("component", F.col("_id"))
-    links = verified(stored(first_pairs(alone, percent), "first-pairs"), compared, width, percent)
+    links = verified(stored(first_pairs(alone, percent), "first-pairs"), texts, width, percent)
     found = connected_components(links)
     for every in (False, True):
         labelled = with_component(members, found)
@@ -252,7 +267,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_column
         open_trees = labelled.join(split.select("tree"), "tree", "left_semi")
         pairs = stored(remaining_pairs(open_trees, percent, every), "more-pairs")
         known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        found = connected_components(known.union(verified(pairs, compared, width, percent)))
+        found = connected_components(known.union(verified(pairs, texts, width, percent)))
 
     named = with_component(first.select("digest", F.col("_first").alias("_id")), found).select("digest", "component")
     return sets.select("_id", "n", "digest").join(named, "digest", "left").select(
