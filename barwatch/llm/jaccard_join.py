@@ -16,7 +16,7 @@ cluster.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +30,23 @@ from barwatch.session import work_dir
 
 # Sequences are counted in so many slots to tell rare ones from frequent ones.
 SLOT_BITS = 20
+BLOCK_SLOTS = 4096
 # Points have so many coordinates, doubled until no more than SHARE members fall into one on average.
 COORDINATES = 64
 SHARE = 8
 LEAF_POINTS = 256
 
 
+def as_blocks(counts: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    """Numbered blocks of counts, each in the narrowest type that holds them; empty ones are left out."""
+    used = [(block, own.astype(np.min_scalar_type(int(own.max()))).tobytes()) for block, own in counts if own.any()]
+    return pa.RecordBatch.from_arrays([pa.array([u[0] for u in used], pa.int32()), pa.array([u[1] for u in used], pa.binary())], ["block", "counts"])
+
+
+def from_block(counts: bytes) -> np.ndarray:
+    return np.frombuffer(counts, f"u{len(counts) // BLOCK_SLOTS}").astype(np.int64)
+
+
 def slot_ranks(texts: DataFrame, width: int) -> np.ndarray:
     """The place of each slot when they are ordered by how many sequences of all texts fall into them."""
     slots = 1 << SLOT_BITS
@@ -45,14 +56,22 @@ def slot_ranks(texts: DataFrame, width: int) -> np.ndarray:
         for batch in slices(batches, "_text"):
             found = np.concatenate(shingles(text_column(batch, "_text"), width))
             total += np.bincount((found & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["slot", "n"])
+        yield as_blocks(enumerate(total.reshape(-1, BLOCK_SLOTS)))
 
-    counted = texts.select("_text").mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    totals = np.zeros(slots, np.int64)
-    totals[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
+                totals[block] = totals.get(block, 0) + from_block(counts)
+        yield as_blocks(totals.items())
+
+    kind = "block int, counts binary"
+    counted = texts.select("_text").mapInArrow(count, kind).repartition("block").mapInArrow(add_up, kind).toArrow()
+    totals = np.zeros((slots // BLOCK_SLOTS, BLOCK_SLOTS), np.int64)
+    for block, counts in zip(counted.column("block").to_pylist(), counted.column("counts").to_pylist()):
+        totals[block] = from_block(counts)
     ranks = np.empty(slots, np.uint64)
-    ranks[np.argsort(totals, kind="stable")] = np.arange(slots, dtype=np.uint64)
+    ranks[np.argsort(totals.ravel(), kind="stable")] = np.arange(slots, dtype=np.uint64)
     return ranks
 
 
@@ -71,11 +90,11 @@ def describe_sets(texts: DataFrame, width: int, percent: int, kind: str) -> Data
                 own = np.unique(found)
                 slot = own & np.uint64((1 << SLOT_BITS) - 1)
                 # Slot rank and remaining bits: as unique as the hash itself, the rarest first.
-                rare = np.sort((ranks.value[slot.astype(np.int64)] << np.uint64(64 - SLOT_BITS)) | (own >> np.uint64(SLOT_BITS)))
+                rare = (ranks.value[slot.astype(np.int64)] << np.uint64(64 - SLOT_BITS)) | (own >> np.uint64(SLOT_BITS))
                 kept = len(own) + (-percent * len(own)) // 100 + 1 if len(own) else 0
                 sizes.append(len(own))
                 digests.append(np.array([own.sum(), mix(own).sum()], np.uint64).tobytes())
-                keys.append(rare[:kept].view(np.int64))
+                keys.append((np.partition(rare, kept - 1)[:kept] if kept else rare).view(np.int64))
                 width_of_point = COORDINATES << max(0, (len(own) - 1) // (COORDINATES * SHARE)).bit_length()
                 points.append(np.bincount((own >> np.uint64(40)).astype(np.int64) % width_of_point, minlength=width_of_point).astype(np.uint16).tobytes())
             ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
@@ -85,6 +104,12 @@ def describe_sets(texts: DataFrame, width: int, percent: int, kind: str) -> Data
     return texts.mapInArrow(describe, f"_id {kind}, n bigint, digest binary, keys array<bigint>, point binary")
 
 
+def one_by_one(column: pa.Array) -> Iterator[list[dict]]:
+    """The leaves of a batch as Python objects, of which only one is held at a time."""
+    for leaf in column:
+        yield leaf.as_py()
+
+
 def leaves(members: DataFrame) -> DataFrame:
     """Pack the points of every tree into leaves of neighbours, each with the box around it."""
     order = Window.partitionBy("tree").orderBy("n", "point", "_id")
@@ -95,7 +120,7 @@ def leaves(members: DataFrame) -> DataFrame:
     def box(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tops, least = [], []
-            for points in batch.column("points").to_pylist():
+            for points in one_by_one(batch.column("points")):
                 tops.append(folded([p["point"] for p in points], COORDINATES).max(axis=0).tolist())
                 least.append(min(p["n"] for p in points))
             yield batch.append_column("top", pa.array(tops, pa.list_(pa.int32()))).append_column("least", pa.array(least, pa.int64()))
@@ -153,7 +178,7 @@ def first_pairs(members: DataFrame, percent: int) -> DataFrame:
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = set()
-            for points in batch.column("points").to_pylist():
+            for points in one_by_one(batch.column("points")):
                 for x, y in spanning_pairs(points, percent):
                     pairs.add(tuple(sorted((points[x]["_id"], points[y]["_id"]))))
             yield as_pairs(pairs, batch.schema.field("points").type.value_type.field("_id").type)
@@ -175,7 +200,7 @@ def remaining_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = set()
-            for one, two in zip(batch.column("points").to_pylist(), batch.column("points_b").to_pylist()):
+            for one, two in zip(one_by_one(batch.column("points")), one_by_one(batch.column("points_b"))):
                 i, j, may_be = search(one, two, percent)
                 names, of_point = np.unique([p["component"] for p in one + two], return_inverse=True)
                 left_name, right_name = of_point[i], of_point[len(one) + j]
