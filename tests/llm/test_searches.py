@@ -38,6 +38,14 @@ def test_groups_equal_all_pairs(spark, odd_docs, no_docs):
             texts.append(" ".join(words))
             for _ in range(chooser.randrange(1, 4)):
                 words[chooser.randrange(len(words))] = str(chooser.random())
+    # Long ones shrink past the sizes at which sets are counted in fewer groups.
+    for length in (540, 1070):
+        words = [str(chooser.randrange(10_000)) for _ in range(length)]
+        for _ in range(10):
+            texts.append(" ".join(words))
+            words = words[: -chooser.randrange(4, 12)]
+            for _ in range(chooser.randrange(1, 20)):
+                words[chooser.randrange(len(words))] = str(chooser.random())
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").withColumn("component", F.lit(1))
     assert sorted(tuple(r) for r in similar_groups(docs).collect()) == plain_groups(texts)
     assert similar_groups(no_docs).count() == 0
