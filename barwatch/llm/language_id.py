@@ -14,7 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwatch.llm.text_batches import slices, text_column
@@ -96,6 +97,18 @@ class LanguageModel(NamedTuple):
         return sums / np.maximum(sizes, 1)[:, None], sizes
 
 
+def shorter_keys(language: np.ndarray, keys: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The last ``order`` characters of all keys: language number, key and how many keys end in it, and its row for each given key."""
+    ends = keys & np.uint64((1 << CODE_BITS * order) - 1)
+    by = np.lexsort((ends, language))
+    own, ends = language[by], ends[by]
+    first = np.ones(len(by), bool)
+    first[1:] = (ends[1:] != ends[:-1]) | (own[1:] != own[:-1])
+    row = np.empty(len(by), np.int64)
+    row[by] = np.cumsum(first) - 1
+    return own[first], ends[first], np.bincount(row).astype(float), row
+
+
 def build_model(languages: list[str], language: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> LanguageModel:
     """Kneser-Ney models from counts of four characters: parallel arrays of language number, key and count.
 
@@ -103,40 +116,49 @@ def build_model(languages: list[str], language: np.ndarray, keys: np.ndarray, co
     """
     n = len(languages)
     per_order = [(language, keys, counts.astype(float))]
+    rows = []
     for order in range(ORDER - 1, 0, -1):
-        own, longer, _ = per_order[0]
-        both = np.stack([own.astype(np.uint64), longer & np.uint64((1 << CODE_BITS * order) - 1)], axis=1)
-        unique, seen = np.unique(both, axis=0, return_counts=True)
-        per_order.insert(0, (unique[:, 0].astype(np.int64), unique[:, 1], seen.astype(float)))
+        *shorter, row = shorter_keys(*per_order[0][:2], order)
+        per_order.insert(0, tuple(shorter))
+        rows.insert(0, row)
     unseen = np.full(n, 1.0 / (len(np.unique(per_order[0][1])) + 1))
     model = LanguageModel(languages, [], unseen, np.zeros(n), np.zeros(n))
+    # The chance that each key would have if it had been seen once less: what the model gives to a new text.
+    anew = unseen[per_order[0][0]]
     for order, (own, longer, seen) in enumerate(per_order, 1):
         table, at = np.unique(longer, return_inverse=True)
         contexts, context = np.unique(longer >> np.uint64(CODE_BITS), return_inverse=True)
         once = np.bincount(own[seen == 1], minlength=n)
         twice = np.bincount(own[seen == 2], minlength=n)
         discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.1, 0.9)
-        total, kinds = np.zeros((len(contexts), n)), np.zeros((len(contexts), n))
-        np.add.at(total, (context, own), seen)
-        np.add.at(kinds, (context, own), 1)
+        cell = context * n + own
+        total = np.bincount(cell, seen, len(contexts) * n).reshape(len(contexts), n)
+        kinds = np.bincount(cell, minlength=len(contexts) * n).reshape(len(contexts), n)
         shorter = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
         of_key = np.searchsorted(contexts, table >> np.uint64(CODE_BITS))
-        chances = shorter[of_key] * model.chances(table & np.uint64((1 << CODE_BITS * (order - 1)) - 1), order - 1)
+        below = model.chances(table & np.uint64((1 << CODE_BITS * (order - 1)) - 1), order - 1)
+        others = total[context, own] - 1
+        anew = anew[rows[order - 2]] if order > 1 else anew
+        again = seen - 1 - discount[own] + discount[own] * kinds[context, own] * below[at, own]
+        new = np.where(others > 0, discount[own] * (kinds[context, own] - 1), 1) * anew
+        anew = np.where(seen > 1, again, new) / np.maximum(others, 1)
+        chances = shorter[of_key] * below
         chances[at, own] += (seen - discount[own]) / total[context, own]
         model.levels.append(Level(table, chances, contexts, shorter))
-    # What the model of each language needs for the characters that it was trained on.
-    costs = -np.log(model.levels[-1].chances[np.searchsorted(model.levels[-1].keys, keys), language])
+    # What each language needs for characters of texts that its model was not trained on.
+    costs = -np.log(anew)
     weight = np.maximum(np.bincount(language, counts, minlength=n), 1)
     usual = np.bincount(language, counts * costs, minlength=n) / weight
     spread = np.sqrt(np.maximum(np.bincount(language, counts * costs**2, minlength=n) / weight - usual**2, 0))
     return model._replace(usual=usual, spread=spread)
 
 
-def train_languages(docs: DataFrame, text_column_name: str = "text", language_column: str = "lang", most_keys: int = 300_000) -> LanguageModel:
+def train_languages(docs: DataFrame, text_column_name: str = "text", language_column: str = "lang") -> LanguageModel:
     """Models of all languages in ``language_column``, from every row with a text and a language.
 
-    All texts are counted. The model of a language then keeps its
-    ``most_keys`` most frequent keys of four characters, which bounds its size.
+    All texts are counted and every key of four characters is kept, so a model
+    grows with the different keys of its language. Writing systems with many
+    characters have most.
     """
     rows = docs.select(F.col(language_column).cast("string").alias("_lang"), F.col(text_column_name).alias("_text"))
 
@@ -152,12 +174,10 @@ def train_languages(docs: DataFrame, text_column_name: str = "text", language_co
 
     known = rows.where(F.col("_lang").isNotNull() & F.col("_text").isNotNull())
     counts = known.mapInArrow(count, "_lang string, key bigint, n bigint").groupBy("_lang", "key").agg(F.sum("n").alias("n"))
-    frequent = Window.partitionBy("_lang").orderBy(F.desc("n"), "key")
-    kept = counts.withColumn("_place", F.row_number().over(frequent)).where(F.col("_place") <= most_keys).drop("_place")
-    table = kept.toArrow().sort_by([("_lang", "ascending"), ("key", "ascending")])
-    names = table.column("_lang").to_numpy()
-    languages, language = np.unique(names.astype(str), return_inverse=True)
-    return build_model(languages.tolist(), language, table.column("key").to_numpy().astype(np.uint64), table.column("n").to_numpy())
+    table = counts.toArrow().sort_by([("_lang", "ascending"), ("key", "ascending")])
+    languages = sorted(table.column("_lang").unique().to_pylist())
+    language = pc.index_in(table.column("_lang"), pa.array(languages, pa.string())).to_numpy().astype(np.int64)
+    return build_model(languages, language, table.column("key").to_numpy().astype(np.uint64), table.column("n").to_numpy())
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_column_name: str = "text", tolerance: float = 0.5) -> DataFrame:
