@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwatch.llm.jaccard_join import similar_groups
+from barwatch.llm.jaccard_join import similar_groups, stored
 from barwatch.llm.language_id import identify_language, train_languages
 from barwatch.llm.packing import pack_documents
 from barwatch.llm.quality_classifier import score_quality, train_quality
@@ -32,9 +32,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that share most of their text, keep the one with the smallest id."""
-    kept = similar_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each group that shares most of its text: the one with the smallest id.
+
+    Rows get a key of their own for this, so ids may be missing or repeated. A
+    row without an id is kept if no other of its group has one.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_groups(rows, id_column="_row").select("_row", "component_id")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(smallest.alias("_first"))
+    return rows.join(kept.select("_first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

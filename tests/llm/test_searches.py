@@ -10,6 +10,7 @@ from barwatch.llm.components import connected_components
 from barwatch.llm.jaccard_join import similar_groups
 from barwatch.llm.nearest_vectors import nearest_vectors
 from barwatch.llm.sharding import balance, best_fit, shard_documents
+from corpus_pipeline import keep_one_of_each_group
 
 
 def plain_set(text):
@@ -107,3 +108,13 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, sf001, no_docs):
     assert all(sorted(r.slot for r in own) == list(range(len(own))) for own in by_shard.values())
     assert all(len(shards) == 1 for shards in of_text.values())
     assert shard_documents(no_docs).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    # Made up for the test: missing and repeated ids.
+    a, b, c = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "abc")
+    rows = [(None, a), (None, b), (2, b), (1, b), (1, b), (3, c), (3, c), (3, a + c), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, a), (1, b), (3, c), (3, a + c), (None, None)], key=str)
