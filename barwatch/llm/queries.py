@@ -18,12 +18,15 @@ from barwatch.llm.packing import pack_documents
 from barwatch.llm.quality_classifier import score_quality, train_quality
 from barwatch.llm.quality_rules import judge_quality
 from barwatch.llm.sharding import shard_documents
+from barwatch.llm.token_alignment import align_tokens
 from barwatch.llm.token_counts import count_tokens
+from barwatch.llm.token_files import read_token_files, write_token_files
 from barwatch.session import work_dir
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
-# The id that the packing query puts after every document.
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+# The id that follows every document in packed sequences and token files.
 DOCUMENT_END = 1
 # Documents with more tokens are marked as over the limit.
 TOKEN_LIMIT = 512
@@ -121,3 +124,16 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty nearest embeddings of every twentieth one."""
     return nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def documents_in_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's ids lie among those of all documents, read back from token files."""
+    files = work_dir(spark, "token-files")
+    write_token_files(table(spark, folder, "documents"), tokenizer_path(WORD_TOKENIZER), DOCUMENT_END, files)
+    size = (F.octet_length("ids") / 4).cast("bigint")
+    return read_token_files(spark, files).select("doc_id", "start", size.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return align_tokens(table(spark, folder, "documents"), tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
