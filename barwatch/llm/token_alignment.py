@@ -26,6 +26,9 @@ from barwatch.llm.text_batches import group_of, slices, text_column
 from barwatch.session import work_dir
 
 SLICE_BYTES = 1_000_000
+# Token ids of both vocabularies have at most this many bits, so a text of a slice and a pair of ids fit one number.
+ID_BITS = 20
+LARGEST_ID = (1 << ID_BITS) - 1
 
 
 class Spelling:
@@ -73,32 +76,28 @@ def common_ends(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     (array([0, 2, 3, 4]), array([0, 2, 4, 5]))
     """
     rows, others = left.tolist(), right.tolist()
-    # Stretches are compared as bytes.
-    row_bytes, other_bytes = left.tobytes(), right.tobytes()
-
-    def agree(i: int, j: int, n: int) -> bool:
-        return row_bytes[8 * i : 8 * (i + n)] == other_bytes[8 * j : 8 * (j + n)]
-
-    runs = []
+    runs, end = [], len(rows)
     i = j = 0
-    while i < len(rows):
+    while i < end:
         while rows[i] != others[j]:
             if rows[i] < others[j]:
                 i += 1
             else:
                 j += 1
-        run = step = 1
-        room = min(len(rows) - i, len(others) - j)
-        while run + step <= room and agree(i + run, j + run, step):
-            run += step
+        start, other_start, step = i, j, 1
+        i += 1
+        j += 1
+        # A stretch never passes the end: the rows would have to be equally long.
+        while i < end and rows[i : i + step] == others[j : j + step]:
+            i += step
+            j += step
             step *= 2
-        while step:
-            if run + step <= room and agree(i + run, j + run, step):
-                run += step
+        while step > 1:
             step //= 2
-        runs.append((i, j, run))
-        i += run
-        j += run
+            if i < end and rows[i : i + step] == others[j : j + step]:
+                i += step
+                j += step
+        runs.append((start, other_start, min(i, end) - start))
     if not runs:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     at, other, length = np.array(runs, np.int64).T
@@ -106,15 +105,12 @@ def common_ends(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.repeat(at, length) + within, np.repeat(other, length) + within
 
 
-def count_equal(*columns: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """The distinct rows of some columns in order, and how often each occurs."""
-    order = np.lexsort(columns[::-1])
-    columns = tuple(c[order] for c in columns)
-    weights = np.ones(len(order), np.int64) if weights is None else weights[order]
-    new = np.ones(len(order), bool)
-    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
-    first = np.flatnonzero(new)
-    return *(c[first] for c in columns), np.add.reduceat(weights, first) if len(first) else weights
+def count_equal(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the sum of the weights of each."""
+    order = np.argsort(values)
+    values, weights = values[order], weights[order]
+    first = np.flatnonzero(np.concatenate([[True] * (len(values) > 0), values[1:] != values[:-1]]))
+    return values[first], np.add.reduceat(weights, first) if len(first) else weights
 
 
 class Alignment:
@@ -144,19 +140,25 @@ class Alignment:
         # The last semicolon of a text is not part of it.
         return [hashlib.sha256(memoryview(data)[s : e - 1]).hexdigest() for s, e in zip(ends, ends[1:])]
 
-    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Text, id of each side and number of links, for every pair of ids linked in a text.
+    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, pair of ids in one number, and number of links, for every pair linked in a text.
 
         Equal tokens of a group are counted before they are paired, so a long
         run of few different tokens stays small.
         """
-        (group_a, a, n_a), (group_b, b, n_b) = (count_equal(group_of(stops), side.ids) for stops, side in zip(self.stops, (self.a, self.b)))
+        counted = []
+        for stops, side in zip(self.stops, (self.a, self.b)):
+            codes, times = count_equal(group_of(stops) << ID_BITS | side.ids, np.ones(len(side.ids), np.int64))
+            counted.append((codes >> ID_BITS, codes & LARGEST_ID, times))
+        (group_a, a, n_a), (group_b, b, n_b) = counted
         facing = np.bincount(group_b, minlength=len(self.text_of_group))
         first = np.cumsum(facing) - facing
         pairs = facing[group_a]
         one = np.repeat(np.arange(len(a)), pairs)
         two = np.arange(len(one)) - np.repeat(np.cumsum(pairs) - pairs, pairs) + first[group_a[one]]
-        return count_equal(self.text_of_group[group_a[one]], a[one], b[two], weights=n_a[one] * n_b[two])
+        pair = (self.text_of_group[group_a[one]] << ID_BITS | a[one]) << ID_BITS | b[two]
+        codes, times = count_equal(pair, n_a[one] * n_b[two])
+        return codes >> 2 * ID_BITS, codes & (1 << 2 * ID_BITS) - 1, times
 
 
 def spell(texts: pa.Array, byte_tokenizer: str, piece_tokenizer: str) -> tuple[np.ndarray, Spelling, Spelling]:
@@ -207,11 +209,9 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_
             rows = batch.num_rows
             kept, a, b = spell(text_column(batch, "_text"), byte_tokenizer, piece_tokenizer)
             found = Alignment(a, b)
-            text, left, right, times = found.links()
+            text, code, times = found.links()
             # Each distinct pair of the block gets a number.
-            one, two, n_texts = count_equal(left, right)
-            code = left << 32 | right
-            pair = np.searchsorted(one << 32 | two, code)
+            codes, pair, n_texts = np.unique(code, return_inverse=True, return_counts=True)
             sizes, values = np.zeros(rows, np.int64), np.zeros((len(COUNTS), rows), np.int64)
             sizes[kept] = np.bincount(text, minlength=len(kept))
             links = np.zeros(len(kept), np.int64)
@@ -220,7 +220,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_
             digest = np.full(rows, "", object)
             digest[kept] = found.digests()
             ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-            pairs = pa.StructArray.from_arrays([pa.array(one, pa.int32()), pa.array(two, pa.int32()), pa.array(n_texts)], fields=list(pair_type.value_type))
+            pairs = pa.StructArray.from_arrays([pa.array(codes >> ID_BITS, pa.int32()), pa.array(codes & LARGEST_ID, pa.int32()), pa.array(n_texts)], fields=list(pair_type.value_type))
             # The block's first row carries its pairs.
             held = pa.ListArray.from_arrays(pa.array([0] + [len(pairs)] * rows, pa.int32()), pairs)
             yield pa.RecordBatch.from_arrays(
