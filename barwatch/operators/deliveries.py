@@ -35,8 +35,7 @@ def clean_lines(vendor_bars: DataFrame) -> DataFrame:
 def dated_lines(vendor_bars: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Readable lines joined to their delivery: source and arrival time.
 
-    Lines with no bar date or no deliveries row are dropped. The deliveries
-    table is broadcast only when its row count is proven small.
+    Lines with no bar date or no deliveries row are dropped.
     """
     meta = deliveries.select("delivery_id", "source_id", "received_at")
     lines = clean_lines(vendor_bars).where(F.col("bar_date").isNotNull())
@@ -71,23 +70,33 @@ def _with_priority(latest: DataFrame, data_sources: DataFrame) -> DataFrame:
     return latest.join(ranks, "source_id", "inner")
 
 
-def source_fallback(latest: DataFrame, data_sources: DataFrame) -> DataFrame:
+def source_fallback(latest: DataFrame, data_sources: DataFrame, keys: Iterable[str] = ("symbol",), extra: Iterable[str] = ()) -> DataFrame:
     """Each symbol's whole series from its most preferred vendor with any rows.
 
     A vendor fails for a symbol exactly when it has no row for it; the chosen
     one has the smallest priority, ties to the smallest source_id. A window
     over the symbol (not a grouped join) chooses it, so this step shares its
-    exchange on ``symbol`` with the indicator windows that follow.
+    exchange on ``symbol`` with the indicator windows that follow. Where
+    ``keys`` name more than the symbol, each of their series gets its own
+    vendor; ``extra`` columns are kept.
     """
     ranked = _with_priority(latest, data_sources)
-    choice = F.min(F.struct("priority", "source_id")).over(Window.partitionBy("symbol"))
+    choice = F.min(F.struct("priority", "source_id")).over(Window.partitionBy(*keys))
+    others = [c for c in (*keys, *extra) if c != "symbol"]
     return (
         ranked.withColumn("_chosen", choice.getField("source_id"))
         .where(F.col("source_id") == F.col("_chosen"))
-        .select("symbol", "bar_date", "source_id", *_BAR_VALUES)
+        .select("symbol", *others, "bar_date", "source_id", *_BAR_VALUES)
     )
 
 
+def in_dates(column: str, start: dt.date | str | None, end: dt.date | str | None) -> Column:
+    """True from ``start``, if given, to ``end`` (by default the current date)."""
+    date = F.col(column)
+    upto = date <= (F.current_date() if end is None else F.lit(end).cast("date"))
+    return upto if start is None else (date >= F.lit(start).cast("date")) & upto
+
+
 def attach_company(df: DataFrame, instruments: DataFrame) -> DataFrame:
     """Add ``company`` from the instrument list, defaulting to the symbol.
 
@@ -131,15 +140,9 @@ def load_bars(
         else:
             vendor_bars = vendor_bars.where(F.col("symbol").isin(list(symbols)))
     chosen = source_fallback(latest_delivery(vendor_bars, deliveries), data_sources)
-    date = F.col("bar_date")
-    window = F.lit(True)
-    if start is not None:
-        window = window & (date >= F.lit(start).cast("date"))
-    end_col: Column = F.current_date() if end is None else F.lit(end).cast("date")
-    window = window & (date <= end_col)
-    bars = chosen.where(window).select(
+    bars = chosen.where(in_dates("bar_date", start, end)).select(
         "symbol",
-        date.alias("date"),
+        F.col("bar_date").alias("date"),
         "open",
         "high",
         "low",

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwatch.operators import deliveries as bars_ops
-from barwatch.operators import detectors, indicators, reports
 from barwatch.operators import approx as approx_ops
+from barwatch.operators import coverage, detectors, evaluation, indicators, reports
 from barwatch.plans import audit, jobs, merge
 from barwatch.plans.storage import TableStore
 from barwatch.session import is_folder, work_dir
@@ -116,9 +116,22 @@ def delivery_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rejected lines as stored; the valid ones are stored next to them."""
+    raw, store = _raw(spark, base_dir), _store(spark, "validation")
+    valid, rejected = bars_ops.validate_bars(raw.vendor_bars, raw.deliveries)
+    store.replace("valid_bars", valid)
+    return store.replace("rejected_bars", rejected)
+
+
+def missing_bar_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = _raw(spark, base_dir)
-    _, rejected = bars_ops.validate_bars(raw.vendor_bars, raw.deliveries)
-    return _store(spark, "validation").replace("rejected_bars", rejected)
+    latest = bars_ops.latest_delivery(raw.vendor_bars, raw.deliveries)
+    return coverage.missing_bar_ranges(_bars(spark, base_dir), latest)
+
+
+def vendor_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = _raw(spark, base_dir)
+    return coverage.vendor_disagreement(bars_ops.latest_delivery(raw.vendor_bars, raw.deliveries), raw.data_sources)
 
 
 def restated_bars(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -237,6 +250,10 @@ def approx_daily_symbol_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_ops.daily_symbol_count(_raw(spark, base_dir).vendor_bars)
 
 
+def returns_after_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.returns_after_anomalies(_rule_scored(spark, base_dir))
+
+
 # Reports ----------------------------------------------------------------------
 
 def daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -440,6 +457,16 @@ def streaming_anomaly_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return live.read_alert_log(store)
 
 
+def alert_escalations(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = _raw(spark, base_dir)
+    store = _store(spark, "escalations")
+    query = live.start_escalation_stream(
+        _vendor_line_stream(spark, base_dir), raw.deliveries, raw.data_sources, store, store.path("_checkpoint")
+    )
+    query.awaitTermination()
+    return live.read_escalations(store, raw.deliveries)
+
+
 # Day whose scoring is compared against a scoring with every later bar.
 RETRO_FIRST_END = "2025-12-31"
 

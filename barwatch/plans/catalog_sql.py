@@ -540,3 +540,51 @@ SECTOR_ANOMALY_BREADTH_SQL = _with(
 FROM scored s LEFT JOIN instruments i ON s.symbol = i.symbol
 GROUP BY i.sector, s.date""",
 )
+MISSING_BAR_RANGES_SQL = _with(
+    BARS_CTE,
+    """, known AS (SELECT symbol, date FROM bars WHERE close IS NOT NULL),
+spans AS (SELECT symbol, min(date) AS first, max(date) AS last FROM known GROUP BY symbol),
+days AS (
+  SELECT date, row_number() OVER (ORDER BY date) AS day_no
+  FROM (SELECT date, count(*) AS present FROM known GROUP BY date) d
+  WHERE isodow(date) < 6
+    AND 2 * present >= (SELECT count(*) FROM spans s WHERE d.date BETWEEN s.first AND s.last)
+),
+missed AS (
+  SELECT s.symbol, d.date, d.day_no,
+    d.day_no - row_number() OVER (PARTITION BY s.symbol ORDER BY d.date) AS run
+  FROM spans s JOIN days d ON d.date > s.first
+  WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.symbol = s.symbol AND k.date = d.date)
+)
+SELECT m.symbol, min(m.date) AS first_missing, max(m.date) AS last_missing, count(*)::BIGINT AS missing_days,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM latest l
+    WHERE l.symbol = m.symbol AND l.bar_date = m.date AND l.close IS NOT NULL))::BIGINT AS other_vendor_days,
+  max(m.day_no) = (SELECT max(day_no) FROM days) AS to_end
+FROM missed m GROUP BY m.symbol, m.run""",
+)
+VENDOR_DISAGREEMENT_SQL = _with(
+    LATEST_CTE,
+    """, ranked AS (
+  SELECT l.*, row_number() OVER (
+    PARTITION BY l.symbol, l.bar_date ORDER BY s.priority NULLS LAST, l.source_id) AS place
+  FROM latest l LEFT JOIN data_sources s ON l.source_id = s.source_id
+)
+SELECT a.symbol, a.bar_date, a.source_id, b.source_id AS other_source_id, a.close, b.close AS other_close,
+  b.close - a.close AS close_spread, (b.close - a.close) / NULLIF(a.close, 0) * 100 AS close_spread_pct,
+  a.volume, b.volume AS other_volume, b.volume - a.volume AS volume_spread
+FROM ranked a JOIN ranked b ON a.symbol = b.symbol AND a.bar_date = b.bar_date AND a.place < b.place""",
+)
+RETURNS_AFTER_ANOMALIES_SQL = _with(
+    SCORED_CTE,
+    """, later AS (
+  SELECT severity, anomaly_direction, unnest([
+    {'horizon': 1, 'later': (lead(close, 1) OVER w / NULLIF(close, 0) - 1) * 100},
+    {'horizon': 5, 'later': (lead(close, 5) OVER w / NULLIF(close, 0) - 1) * 100},
+    {'horizon': 20, 'later': (lead(close, 20) OVER w / NULLIF(close, 0) - 1) * 100}]) AS ahead
+  FROM scored WINDOW w AS (PARTITION BY symbol ORDER BY date)
+)
+SELECT severity, anomaly_direction, ahead.horizon AS horizon, count(*)::BIGINT AS days,
+  count(ahead.later)::BIGINT AS measured, avg(ahead.later) AS mean_return,
+  avg(CASE WHEN ahead.later > 0 THEN 1 WHEN ahead.later IS NOT NULL THEN 0 END) AS share_up
+FROM later GROUP BY ALL""",
+)

@@ -1,10 +1,14 @@
-"""The batch jobs: features, detection, reports and the whole scheduled run.
+"""The batch jobs: features, detection, reports, the whole run and its nightly update.
 
 Each stage reads its inputs, declares one plan and writes its tables; the
 next stage reads what was written. The forest therefore runs once per run,
 and a stage that fails leaves the previous stage's tables intact. Every
 stage replaces its tables, so rerunning a stopped run leaves outputs as if
 only the rerun had happened.
+
+``nightly_update`` brings the same tables up to date after new files have
+landed. It loads all bars once, finds the symbols whose bars changed, and
+computes indicators, anomalies and price history for those alone.
 """
 
 from __future__ import annotations
@@ -26,6 +30,9 @@ from barwatch.sources.tables import RawTables
 BARS_TABLE = "bars"
 MARKET_TABLE = "market_data"
 FINGERPRINT_TABLE = "market_data_fingerprints"
+# What the bars looked like when a whole run last ended well.
+FINISHED_TABLE = "finished_fingerprints"
+CHANGED_TABLE = "changed_symbols"
 ANOMALY_TABLE = "anomalies"
 SEVERITY_TABLE = "anomaly_severities"
 COUNT_TABLE = "anomaly_counts"
@@ -41,6 +48,8 @@ REPORT_TABLES = (
     "severity_counts",
 )
 
+BY_SYMBOL = ("symbol", "date")
+
 OnWrite = Callable[[str], None]
 
 
@@ -80,9 +89,9 @@ def feature_job(
     )
     # The raw dedup is the heaviest step; store its result once and derive
     # both the indicators and the change fingerprints from the stored bars.
-    bars = store.replace(BARS_TABLE, loaded, sort_by=("symbol", "date"))
+    bars = store.replace(BARS_TABLE, loaded, sort_by=BY_SYMBOL)
     market = indicators.engineer_features(bars)
-    stored = store.replace(MARKET_TABLE, market, sort_by=("symbol", "date"))
+    stored = store.replace_split(MARKET_TABLE, market, sort_by=BY_SYMBOL)
     _notify(on_write, MARKET_TABLE)
     store.replace(FINGERPRINT_TABLE, bar_fingerprints(bars))
     register_views(stored)
@@ -106,20 +115,19 @@ def detection_job(
     Returns (anomalies, severity counts, per-symbol counts), all as written;
     the counts are those of the written anomalies.
     """
-    market = store.read(MARKET_TABLE)
-    if rule_only:
-        scored = detectors.rule_based_scoring(market)
-    else:
-        scored = detectors.detect_anomalies(market, seed=seed)
-    records = reports.anomaly_records(scored, run_at)
-    cols = list(ANOMALY_COLUMNS)
-    cols.insert(cols.index("severity"), "is_anomaly")
-    table = records.withColumn("is_anomaly", F.lit(True)).select(*cols)
-    written = store.replace(ANOMALY_TABLE, table, sort_by=("symbol", "date"))
+    records = reports.anomaly_records(_score(store.read(MARKET_TABLE), seed, rule_only), run_at)
+    written = store.replace_split(ANOMALY_TABLE, records, sort_by=BY_SYMBOL)
     _notify(on_write, ANOMALY_TABLE)
-    by_severity = store.replace(SEVERITY_TABLE, reports.severity_counts(written))
-    by_symbol = store.replace(COUNT_TABLE, reports.anomaly_counts(written))
-    return written, by_severity, by_symbol
+    return written, *_count_anomalies(store, written)
+
+
+def _score(market: DataFrame, seed: int, rule_only: bool) -> DataFrame:
+    return detectors.rule_based_scoring(market) if rule_only else detectors.detect_anomalies(market, seed=seed)
+
+
+def _count_anomalies(store: TableStore, anomalies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    by_severity = store.replace(SEVERITY_TABLE, reports.severity_counts(anomalies))
+    return by_severity, store.replace(COUNT_TABLE, reports.anomaly_counts(anomalies))
 
 
 def read_anomalies(store: TableStore) -> DataFrame:
@@ -129,19 +137,25 @@ def read_anomalies(store: TableStore) -> DataFrame:
     return empty_anomalies(store.spark)
 
 
-def report_job(store: TableStore, on_write: OnWrite | None = None) -> DataFrame:
+def report_job(store: TableStore, on_write: OnWrite | None = None, changed: DataFrame | None = None) -> DataFrame:
     """Write the report tables behind the charts and sheets; (table_name, row_count).
 
     The listing and severity tables are written only when there is at least
-    one anomaly. Without any, those of an earlier run are emptied.
+    one anomaly. Without any, those of an earlier run are emptied. Given the
+    symbols that changed, the price history, the only report as large as
+    ``market_data``, is rewritten for those alone.
     """
     spark = store.spark
     market = store.read(MARKET_TABLE)
     anomalies = read_anomalies(store)
     has_anomalies = anomalies.limit(1).count() > 0
-    annotated = reports.annotate_prices(market, anomalies)
+    history = reports.price_history(reports.annotate_prices(market, anomalies))
+    if changed is not None:
+        history = reports.price_history(
+            reports.annotate_prices(store.read_symbols(MARKET_TABLE, changed), store.read_symbols(ANOMALY_TABLE, changed))
+        )
     tables: dict[str, DataFrame] = {
-        "price_history": reports.price_history(annotated),
+        "price_history": history,
         "anomaly_timeline": reports.anomaly_timeline(anomalies),
         "volatility_ranking": reports.volatility_ranking(market),
         "return_histogram": reports.return_histogram(market),
@@ -159,7 +173,12 @@ def report_job(store: TableStore, on_write: OnWrite | None = None) -> DataFrame:
             store.replace(f"reports/{name}", sheets[name])
     counts = []
     for name, df in tables.items():
-        written = store.replace(f"reports/{name}", df)
+        if name != "price_history":
+            written = store.replace(f"reports/{name}", df)
+        elif changed is None:
+            written = store.replace_split(f"reports/{name}", df, sort_by=BY_SYMBOL)
+        else:
+            written = store.update_symbols(f"reports/{name}", df, changed, sort_by=BY_SYMBOL)
         _notify(on_write, name)
         counts.append((name, written.count()))
     return spark.createDataFrame(counts, "table_name string, row_count long")
@@ -186,6 +205,7 @@ def full_job(
     start: str | dt.date | None = "2023-01-01",
     end: str | dt.date | None = None,
     seed: int = 42,
+    rule_only: bool = False,
     on_write: OnWrite | None = None,
 ) -> DataFrame:
     """Run features, detection, reports and alerts, then append one audit row.
@@ -194,12 +214,29 @@ def full_job(
     the error is raised again. Returns (table_name, row_count) per table.
     ``on_write`` is called with each table name after it is written.
     """
+
+    def stages() -> tuple[DataFrame, DataFrame, DataFrame]:
+        market = feature_job(raw, store, start, end, on_write)
+        anomalies, _, _ = detection_job(store, run_at, seed, rule_only, on_write)
+        counts = report_job(store, on_write)
+        store.replace(FINISHED_TABLE, store.read(FINGERPRINT_TABLE))
+        return market, anomalies, counts
+
+    return _audited(raw, store, run_at, stages, on_write)
+
+
+def _audited(
+    raw: RawTables,
+    store: TableStore,
+    run_at: dt.datetime | str,
+    stages: Callable[[], tuple[DataFrame, DataFrame, DataFrame]],
+    on_write: OnWrite | None,
+) -> DataFrame:
+    """Run the stages, write the alerts and append the run's audit row."""
     audit.seed_audit(store, raw.run_history)
     began = time.monotonic()
     try:
-        market = feature_job(raw, store, start, end, on_write)
-        anomalies, _, _ = detection_job(store, run_at, seed=seed, on_write=on_write)
-        report_counts = report_job(store, on_write)
+        market, anomalies, report_counts = stages()
         n_alerts = write_alerts(store, run_at, on_write)
         rows_processed = market.count()
         anomalies_found = anomalies.count()
@@ -229,6 +266,31 @@ def full_job(
     return head.unionByName(report_counts).unionByName(tail)
 
 
+def find_changes(raw: RawTables, store: TableStore, known: str, start: str | dt.date | None, end: str | dt.date | None) -> DataFrame:
+    """Store all bars as they are now, and the symbols whose bars differ from those fingerprinted in ``known``.
+
+    The raw lines are read once. New symbols and symbols without bars now
+    count as changed. Symbols compare through per-symbol fingerprints.
+    """
+    loaded = bars_ops.load_bars(
+        raw.vendor_bars, raw.deliveries, raw.data_sources, raw.instruments, start=start, end=end
+    )
+    now = bar_fingerprints(store.replace(BARS_TABLE, loaded, sort_by=BY_SYMBOL))
+    before = store.read_or_empty(known, now.schema)
+    same = F.col("n.bars").eqNullSafe(F.col("b.bars")) & F.col("n.fingerprint").eqNullSafe(F.col("b.fingerprint"))
+    changed = now.alias("n").join(before.alias("b"), "symbol", "full_outer").where(~same).select("symbol")
+    return store.replace(CHANGED_TABLE, changed)
+
+
+def _update_market(store: TableStore, changed: DataFrame) -> DataFrame:
+    """Indicators of the changed symbols in place of their stored rows."""
+    bars = store.read(BARS_TABLE)
+    fresh = indicators.engineer_features(bars.join(changed, "symbol", "left_semi")).select(*MARKET_COLUMNS)
+    stored = store.update_symbols(MARKET_TABLE, fresh, changed, sort_by=BY_SYMBOL)
+    store.replace(FINGERPRINT_TABLE, bar_fingerprints(bars))
+    return stored
+
+
 def refresh_market_data(
     raw: RawTables,
     store: TableStore,
@@ -238,28 +300,43 @@ def refresh_market_data(
     """Recompute stored indicators only for symbols whose bars changed.
 
     A symbol changed when its loaded bars differ in any way from those the
-    stored table was built from (compared through per-symbol fingerprints).
-    Unchanged symbols keep their stored rows; a symbol without bars now
-    loses its rows. Returns the refreshed table as read back.
+    stored table was built from. Only the parts of the table that hold changed
+    symbols are rewritten; a symbol without bars now loses its rows. Returns
+    the refreshed table as read back.
     """
-    bars = bars_ops.load_bars(
-        raw.vendor_bars, raw.deliveries, raw.data_sources, raw.instruments, start=start, end=end
-    )
-    now = bar_fingerprints(bars)
-    before = store.read(FINGERPRINT_TABLE)
-    same = F.col("n.bars").eqNullSafe(F.col("b.bars")) & F.col("n.fingerprint").eqNullSafe(
-        F.col("b.fingerprint")
-    )
-    changed = (
-        now.alias("n")
-        .join(before.alias("b"), "symbol", "full_outer")
-        .where(~same)
-        .select("symbol")
-    )
-    fresh = indicators.engineer_features(bars.join(changed, "symbol", "left_semi"))
-    kept = store.read(MARKET_TABLE).join(changed, "symbol", "left_anti")
-    cols = list(MARKET_COLUMNS)
-    refreshed = kept.select(*cols).unionByName(fresh.select(*cols))
-    stored = store.replace_from_self(MARKET_TABLE, refreshed, sort_by=("symbol", "date"))
-    store.replace_from_self(FINGERPRINT_TABLE, now)
-    return stored
+    return _update_market(store, find_changes(raw, store, FINGERPRINT_TABLE, start, end))
+
+
+def nightly_update(
+    raw: RawTables,
+    store: TableStore,
+    run_at: dt.datetime | str,
+    start: str | dt.date | None = "2023-01-01",
+    end: str | dt.date | None = None,
+    seed: int = 42,
+    rule_only: bool = False,
+    on_write: OnWrite | None = None,
+) -> DataFrame:
+    """Bring all tables of ``full_job`` up to date after new files have landed.
+
+    Indicators, anomalies and price history are rewritten for changed symbols
+    only, so anomalies of all others keep their detection time. The small
+    reports, the alerts and the audit row are those of a full run. A symbol
+    stays changed until a run has ended well, so a stopped update is made up
+    for by the next one. On an empty store this is a full run.
+    """
+
+    def stages() -> tuple[DataFrame, DataFrame, DataFrame]:
+        changed = find_changes(raw, store, FINISHED_TABLE, start, end)
+        market = _update_market(store, changed)
+        register_views(market)
+        _notify(on_write, MARKET_TABLE)
+        scored = _score(store.read_symbols(MARKET_TABLE, changed), seed, rule_only)
+        anomalies = store.update_symbols(ANOMALY_TABLE, reports.anomaly_records(scored, run_at), changed, sort_by=BY_SYMBOL)
+        _notify(on_write, ANOMALY_TABLE)
+        _count_anomalies(store, anomalies)
+        counts = report_job(store, on_write, changed)
+        store.replace(FINISHED_TABLE, store.read(FINGERPRINT_TABLE))
+        return market, anomalies, counts
+
+    return _audited(raw, store, run_at, stages, on_write)

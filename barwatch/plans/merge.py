@@ -8,8 +8,10 @@ idempotent: batches may arrive in any order, late or twice.
 The table only ever grows by appended winners; reading it takes the latest of
 each key. A batch therefore costs no more than its own lines, no matter how
 much history it restates, and a stop at any point loses nothing: what was
-written before stays, and a batch that is merged again changes nothing.
-``compact`` writes the current rows alone into another table.
+written before stays, and a batch that is merged again changes nothing. The
+table is split by symbol; a bucket that has grown to twice its size is
+rewritten without its old lines, so a history sent again and again doesn't make
+the table grow.
 """
 
 from __future__ import annotations
@@ -49,13 +51,14 @@ def _latest_of(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_winners(store: TableStore, winners: DataFrame, table: str = CURATED_TABLE) -> None:
+def merge_winners(store: TableStore, winners: DataFrame, table: str = CURATED_TABLE, slack: int = 100_000) -> None:
     """Upsert per-key winning lines into the curated table.
 
-    ``winners`` has the curated columns. A stored row is replaced only by a
-    line from a later delivery; keys are never deleted.
+    ``winners`` has the curated columns. They are appended; readers take the
+    line of the latest delivery, and keys are never deleted. Buckets with more
+    than twice their rows and ``slack`` more are then compacted.
     """
-    winners.select(*CURATED_COLUMNS).write.mode("append").parquet(store.path(table))
+    store.append_split(table, winners.select(*CURATED_COLUMNS), _latest_of, slack, sort_by=("symbol", "bar_date"))
 
 
 def merge_batch(
@@ -65,11 +68,7 @@ def merge_batch(
     merge_winners(store, latest_delivery(batch_lines, deliveries), table)
 
 
-def read_curated(store: TableStore, table: str = CURATED_TABLE) -> DataFrame:
-    """The latest line of every key."""
-    return _latest_of(store.read(table)).select(*CURATED_COLUMNS)
-
-
-def compact(store: TableStore, target: str, table: str = CURATED_TABLE) -> DataFrame:
-    """Write the current rows of ``table`` into the new table ``target``, to go on from there."""
-    return store.replace(target, read_curated(store, table), sort_by=("symbol", "bar_date"))
+def read_curated(store: TableStore, table: str = CURATED_TABLE, symbols: DataFrame | None = None) -> DataFrame:
+    """The latest line of every key, or of those of some symbols; only their buckets are read."""
+    rows = store.read(table) if symbols is None else store.read_symbols(table, symbols)
+    return _latest_of(rows).select(*CURATED_COLUMNS)

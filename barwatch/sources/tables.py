@@ -8,9 +8,11 @@ reader.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwatch.schema import RAW_SCHEMAS
 
@@ -34,6 +36,12 @@ class RawTables:
             self._cache[name] = read_table(self.spark, self.base_dir, name)
         return self._cache[name]
 
+    def as_of(self, moment: dt.datetime | str) -> RawTables:
+        """The same tables as they were at ``moment``: without later deliveries and their lines."""
+        known = self.deliveries.where(F.col("received_at") <= F.lit(str(moment)).cast("timestamp_ntz"))
+        lines = self.vendor_bars.join(known.select("delivery_id"), "delivery_id", "left_semi")
+        return RawTables(self.spark, self.base_dir, {**self._cache, "deliveries": known, "vendor_bars": lines.select(self.vendor_bars.columns)})
+
     @property
     def vendor_bars(self) -> DataFrame:
         return self.table("vendor_bars")

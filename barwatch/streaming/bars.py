@@ -11,9 +11,8 @@ where they should, and stopping and restarting the stream changes nothing.
 The detectors read whole trailing windows (bands, volume ratio) or whole
 histories (the vote), which Spark's streaming operators cannot keep as
 state. Each micro-batch therefore recomputes just the symbols it touched,
-from the curated table, with the same batch operators as the nightly job,
-and appends their rows to the output table with its number; readers take each
-symbol's last batch.
+from their part of the curated table, with the same batch operators as the
+nightly job, and puts the rows in place of their old ones.
 """
 
 from __future__ import annotations
@@ -25,14 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barwatch.operators import deliveries as bars_ops
-from barwatch.operators import detectors, indicators, reports
+from barwatch.operators import detectors, escalation, indicators, reports
 from barwatch.plans import merge
 from barwatch.plans.storage import TableStore
 from barwatch.schema import VENDOR_BARS
 
 FLAGS_TABLE = "live_band_volume_flags"
 ALERT_LOG_TABLE = "live_alerts"
-BATCH = "batch_id"
+LINES_TABLE = "live_lines"
+RAISED_TABLE = "live_alert_runs"
 
 
 def line_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -69,13 +69,9 @@ def _symbols_of(batch: DataFrame) -> DataFrame:
 
 
 def _bars_for(store: TableStore, symbols: DataFrame, data_sources, instruments, start, end) -> DataFrame:
-    curated = merge.read_curated(store).join(symbols, "symbol", "left_semi")
-    chosen = bars_ops.source_fallback(curated, data_sources)
-    date = F.col("bar_date")
-    end_col = F.current_date() if end is None else F.lit(end).cast("date")
-    keep = (date >= F.lit(start).cast("date")) & (date <= end_col)
-    bars = chosen.where(keep).select(
-        "symbol", date.alias("date"), "open", "high", "low", "close", "volume"
+    chosen = bars_ops.source_fallback(merge.read_curated(store, symbols=symbols), data_sources)
+    bars = chosen.where(bars_ops.in_dates("bar_date", start, end)).select(
+        "symbol", F.col("bar_date").alias("date"), "open", "high", "low", "close", "volume"
     )
     return bars_ops.attach_company(bars, instruments)
 
@@ -107,7 +103,7 @@ def start_band_volume_stream(
         fresh = flagged.select(
             "symbol", "date", "bb_upper", "bb_lower", "volume_ratio", "flag_bb", "flag_volume"
         )
-        fresh.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(store.path(FLAGS_TABLE))
+        store.update_symbols(FLAGS_TABLE, fresh, symbols, sort_by=("symbol", "date"))
 
     return _run(lines, on_batch, checkpoint, available_now)
 
@@ -150,11 +146,40 @@ def start_alert_stream(
     return _run(lines, on_batch, checkpoint or store.path("_alert_stream_checkpoint"), available_now)
 
 
+def start_escalation_stream(
+    lines: DataFrame,
+    deliveries: DataFrame,
+    data_sources: DataFrame,
+    store: TableStore,
+    checkpoint: str,
+    start: str = "2023-01-01",
+    end: str | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep, for every daily run, the alerts that it raised.
+
+    Lines may arrive in any order: those of an earlier day change the runs from
+    that day on. All lines of the touched symbols are therefore kept, split by
+    symbol, and their runs are worked out again. A micro-batch that is repeated
+    after a stop changes nothing.
+    """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        symbols = _symbols_of(batch)
+        store.append_split(LINES_TABLE, batch, newest=lambda rows: rows.distinct())
+        raised = escalation.alerts_by_run(store.read_symbols(LINES_TABLE, symbols), deliveries, data_sources, start, end)
+        store.update_symbols(RAISED_TABLE, raised, symbols)
+
+    return _run(lines, on_batch, checkpoint, available_now)
+
+
+def read_escalations(store: TableStore, deliveries: DataFrame) -> DataFrame:
+    """Per symbol and day the first and latest severity that a run raised."""
+    return escalation.escalations(store.read(RAISED_TABLE), deliveries)
+
+
 def read_flags(store: TableStore) -> DataFrame:
-    """The rows of every symbol from the last micro-batch that touched it."""
-    rows = store.read(FLAGS_TABLE)
-    last = rows.groupBy("symbol").agg(F.max(BATCH).alias(BATCH))
-    return rows.join(last, ["symbol", BATCH]).dropDuplicates(["symbol", "date"]).drop(BATCH)
+    return store.read(FLAGS_TABLE)
 
 
 def read_alert_log(store: TableStore) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barwatch.operators import deliveries as ops
+from barwatch.operators import detectors, indicators
 from barwatch.plans import catalog, merge
 from barwatch.plans.storage import TableStore
 from barwatch.sources.tables import RawTables
@@ -44,3 +45,33 @@ def test_streams_read_tables_of_many_part_files(spark, sf0001):
     batch = catalog.volume_spike_flags(spark, sf0001).select("symbol", "date", "flag_volume")
     live_flags = flags.select("symbol", "date", "flag_volume")
     assert sorted(map(tuple, live_flags.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_escalations_equal_a_run_for_every_day(spark, sf0001):
+    raw = RawTables(spark, sf0001)
+    landing = tempfile.mkdtemp(prefix="barwatch-landing-")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="barwatch-stream-"), buckets=4)
+    # Lines land in two files, without regard to their day; the stream stops in between.
+    for part, lines in enumerate(raw.vendor_bars.randomSplit([0.5, 0.5], seed=2)):
+        lines.coalesce(1).write.parquet(f"{landing}/part={part}")
+        query = live.start_escalation_stream(
+            live.line_stream(spark, landing), raw.deliveries, raw.data_sources, store, store.path("_checkpoint")
+        )
+        query.awaitTermination()
+    found = {(r.symbol, r.date): tuple(r)[2:] for r in live.read_escalations(store, raw.deliveries).collect()}
+    expected = {}
+    for day in sorted(r[0] for r in raw.deliveries.select(F.to_date("received_at")).distinct().collect()):
+        seen = raw.as_of(f"{day} 23:59:59.999999")
+        bars = ops.load_bars(seen.vendor_bars, seen.deliveries, seen.data_sources, seen.instruments)
+        scored = detectors.rule_based_scoring(indicators.engineer_features(bars))
+        for r in scored.where("severity in ('High', 'Critical')").select("symbol", "date", "severity").collect():
+            first = expected.get((r.symbol, r.date), (day, r.severity))
+            expected[r.symbol, r.date] = (*first[:2], day, r.severity)
+    assert found == expected and found
+
+
+def test_live_alerts_are_raised_once(spark, sf0001):
+    found = [tuple(r) for r in catalog.streaming_anomaly_alerts(spark, sf0001).select("symbol", "date", "severity").collect()]
+    scored = catalog.detect_anomalies(spark, sf0001).where("severity in ('High', 'Critical')")
+    assert len(found) == len(set(found)) > 0
+    assert set(found) >= {tuple(r) for r in scored.select("symbol", "date", "severity").collect()}
