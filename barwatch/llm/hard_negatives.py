@@ -20,6 +20,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwatch.llm.best import Best
 from barwatch.llm.hilbert import curve_places
 from barwatch.llm.shared_files import locate
 from barwatch.session import work_dir
@@ -40,24 +41,6 @@ class Zones(NamedTuple):
     high: np.ndarray
 
 
-class Best:
-    """The highest scores of several searches, ties to smaller ids."""
-
-    def __init__(self, searches: int, most: int):
-        self.most = most
-        self.limit = np.full(searches, -np.inf)
-        self.search = self.score = self.id = np.zeros(0, np.int64)
-
-    def add(self, search: np.ndarray, score: np.ndarray, ids: np.ndarray) -> None:
-        search, score, ids = (np.concatenate(p) for p in ((self.search, search), (self.score, score), (self.id, ids)))
-        order = np.lexsort((ids, -score, search))
-        search, score, ids = search[order], score[order], ids[order]
-        place = np.arange(len(search)) - np.searchsorted(search, search)
-        kept = place < self.most
-        self.limit[search[place == self.most - 1]] = score[place == self.most - 1]
-        self.search, self.score, self.id = search[kept], score[kept], ids[kept]
-
-
 def score_bounds(anchors: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lowest and highest inner product of each anchor with any point of each box."""
     up, down = np.maximum(anchors, 0), np.minimum(anchors, 0)

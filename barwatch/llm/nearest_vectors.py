@@ -1,10 +1,11 @@
 """Nearest vectors by inner product.
 
-Vectors are turned at random and kept in lists around centres. A query goes to
-the lists whose centres are nearest. There the distance to each vector is added
-up over a few columns at a time; since the columns are random directions, a
-part of the distance tells, with known confidence, whether the whole can still
-be among the best, and vectors that can't are dropped early.
+Vectors are turned at random and stored in lists around centres. A task takes a
+group of queries through the lists, those with the nearest centres first. In
+each list the distance to a vector is added up over a few columns at a time;
+since the columns are random directions, a part of the distance tells, with
+known confidence, whether the whole can still be among the best found so far,
+and vectors that can't are dropped early.
 """
 
 from __future__ import annotations
@@ -15,17 +16,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.dataset as ds
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwatch.llm.ranks import rank_within
+from barwatch.llm.best import Best
+from barwatch.llm.shared_files import locate
 from barwatch.session import work_dir
 
 COLUMNS = 16
-LIST_VECTORS = 512
-MOST_LISTS = 4096
 BLOCK_VECTORS = 2048
-BLOCK_QUERIES = 512
+QUERIES_AT_ONCE = 256
+# Sampled vectors for each centre.
+SAMPLE_PER_LIST = 8
 # A vector is dropped if its distance would lie above the limit with so many standard errors.
 CONFIDENCE = 2.1
 # Distances are found in single precision; limits are raised by this share of the largest squared length.
@@ -33,15 +37,14 @@ ROUNDING = 1e-5
 
 
 class Index(NamedTuple):
-    """Centres of the lists, the rotation, and a few vectors that give each query a first limit.
+    """Centres of the lists and the rotation.
 
-    All are in a space with one more column, in which the nearest vectors are
+    Both are in a space with one more column, in which the nearest vectors are
     those with the largest inner product.
     """
 
     centres: np.ndarray
     rotation: np.ndarray
-    probe: np.ndarray
     radius: float
 
     def extend(self, vectors: np.ndarray) -> np.ndarray:
@@ -59,7 +62,7 @@ def fit_index(sample: np.ndarray, lists: int, radius: float, seed: int = 11) ->
     random = np.random.default_rng(seed)
     size = sample.shape[1] + 1
     rotation = np.linalg.qr(random.normal(size=(size, size)))[0].astype(np.float32)
-    own = Index(np.zeros((0, size)), rotation, np.zeros((0, size)), radius)
+    own = Index(np.zeros((0, size)), rotation, radius)
     points = own.extend(sample)
     centres = points[random.choice(len(points), min(lists, len(points)), replace=False)]
     for _ in range(10):
@@ -68,7 +71,7 @@ def fit_index(sample: np.ndarray, lists: int, radius: float, seed: int = 11) ->
         np.add.at(sums, nearest, points)
         held = np.bincount(nearest, minlength=len(centres))
         centres = np.where(held[:, None] > 0, sums / np.maximum(held, 1)[:, None], centres)
-    return own._replace(centres=centres, probe=points[random.permutation(len(points))[:2000]])
+    return own._replace(centres=centres)
 
 
 def scan(queries: np.ndarray, limits: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,143 +102,118 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
+def as_lists(values: np.ndarray) -> pa.Array:
+    """The rows of an array as a column of lists."""
+    ends = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.ascontiguousarray(values, np.float32).ravel()))
+
+
+def list_ranges(path: str) -> list[dict]:
+    """The first and last list of each row group of a file."""
+    system, name = locate(path)
+    with system.open_input_file(name) as file:
+        footer = pq.ParquetFile(file).metadata
+    column = footer.schema.names.index("list")
+    ranges = [footer.row_group(n).column(column).statistics for n in range(footer.num_row_groups)]
+    return [{"file": path, "row_group": n, "first": r.min, "last": r.max} for n, r in enumerate(ranges)]
+
+
+def search(index: Index, blocks: list[dict], ids: np.ndarray, vectors: np.ndarray, k: int, share: float) -> Best:
+    """The best other vectors of each query in its share of the lists."""
+    points = np.column_stack([vectors, np.zeros(len(vectors))]).astype(np.float32)
+    turned, best = points @ index.rotation, Best(len(ids), k)
+    far = distances(points, index.centres)
+    last_visit = np.sort(far, axis=1)[:, math.ceil(share * far.shape[1]) - 1]
+    # A block can hold the end of one list and the start of the next.
+    nearest = np.column_stack([far[:, b["first"] : b["last"] + 1].min(axis=1) for b in blocks])
+    lengths = (points.astype(float) ** 2).sum(axis=1) + index.radius**2 * (1 + ROUNDING)
+    path = file = None
+    for b in np.argsort(nearest.mean(axis=0), kind="stable"):
+        visitors = np.flatnonzero(nearest[:, b] <= last_visit)
+        if not len(visitors):
+            continue
+        if blocks[b]["file"] != path:
+            path = blocks[b]["file"]
+            system, name = locate(path)
+            file = pq.ParquetFile(system.open_input_file(name))
+        held = file.read_row_group(blocks[b]["row_group"], columns=["id", "vector", "turned"]).combine_chunks().to_batches()[0]
+        i, j = scan(turned[visitors], lengths[visitors] - 2 * best.limit[visitors], as_matrix(held.column("turned")))
+        i, others = visitors[i], held.column("id").to_numpy()[j]
+        scores = np.einsum("ij,ij->i", vectors[i].astype(float), as_matrix(held.column("vector"))[j].astype(float))
+        wanted = (scores >= best.limit[i]) & (others != ids[i])
+        best.add(i[wanted], scores[wanted], others[wanted])
+    return best
+
+
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding", share: float = 0.75, sample_rows: int = 20_000) -> DataFrame:
     """The ``k`` nearest other rows of each row for which ``is_query`` holds.
 
     Returns ``query_id``, ``rank`` from 1, ``id_column`` and ``score``, the
-    inner product in double precision; ties go to the smaller id. Vectors that
-    are null or zero or hold null or non-finite numbers take no part, nor do
-    those of another length than most. Equal vectors are compared once.
-
-    Lists are fitted on at most ``sample_rows`` vectors, but hold all. A query
-    visits the given ``share`` of the lists; with 1 only the early tests can
-    miss a neighbour.
+    inner product in double precision; ties go to the smaller id. Ids are whole
+    numbers. Vectors that are null or zero or hold null or non-finite numbers
+    take no part, nor do rows without an id and vectors of another length than
+    most. An empty table gives no rows.
+
+    Lists are fitted on at most ``sample_rows`` vectors, but hold all; there
+    are about as many as the square root of the number of vectors, as far as
+    the sample allows. A query visits the given ``share`` of the lists; with 1
+    only the early tests can miss a neighbour.
     """
     spark = vectors.sparkSession
     rows = vectors.select(
-        F.col(id_column).alias("_id"), F.col(vector_column).cast("array<float>").alias("_vector"), is_query.alias("_query")
-    ).where(usable(F.col("_vector")) & F.col("_id").isNotNull())
-    kind = rows.schema["_id"].dataType.simpleString()
-    square = F.aggregate("_vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    lengths = rows.groupBy(F.size("_vector").alias("size")).agg(F.count(F.lit(1)).alias("n"), F.max(square).alias("square"))
+        F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).cast("array<float>").alias("vector"), is_query.alias("asked")
+    ).where(usable(F.col("vector")) & F.col("id").isNotNull())
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    lengths = rows.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("n"), F.max(square).alias("square"))
     usual = lengths.orderBy(F.desc("n"), "size").first()
-    result = f"query_id {kind}, rank int, {id_column} {kind}, score double"
+    result = f"query_id bigint, rank int, {id_column} bigint, score double"
     if not usual:
         return spark.createDataFrame([], result)
-    rows = rows.where(F.size("_vector") == usual["size"])
-
-    # Equal vectors become one with the smallest of their ids; more can't be among the nearest.
-    first = Window.partitionBy("_vector").orderBy("_id")
-    smallest = rows.withColumn("_place", F.row_number().over(first)).where(F.col("_place") <= k + 1)
-    path = work_dir(spark, "vectors")
-    smallest.groupBy("_vector").agg(F.sort_array(F.collect_list("_id")).alias("_ids")).withColumn(
-        "_key", F.monotonically_increasing_id()
-    ).write.parquet(path)
-    single = spark.read.parquet(path)
-    asked = rows.where("_query").select("_id", "_vector").join(single.select("_vector", "_key"), "_vector").select("_id", "_key")
-
-    lists = max(1, min(MOST_LISTS, single.count() // LIST_VECTORS))
-    sample = single.select("_vector").orderBy(F.xxhash64("_vector"), "_vector").limit(sample_rows).toArrow()
+    rows = rows.where(F.size("vector") == usual["size"])
+    sample = rows.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(sample_rows).toArrow()
+    lists = min(math.isqrt(usual["n"]), sample.num_rows // SAMPLE_PER_LIST)
     index = spark.sparkContext.broadcast(
-        fit_index(as_matrix(sample.column("_vector").combine_chunks()), lists, math.sqrt(usual["square"]))
+        fit_index(as_matrix(sample.column("vector").combine_chunks()), max(1, lists), math.sqrt(usual["square"]))
     )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = index.value
         for batch in batches:
             if batch.num_rows:
-                points = own.extend(as_matrix(batch.column("_vector")))
-                turned = as_lists(points @ own.rotation)
+                points = own.extend(as_matrix(batch.column("vector")))
                 at = distances(points, own.centres).argmin(axis=1)
-                yield batch.append_column("turned", turned).append_column("list", pa.array(at.astype(np.int32)))
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = index.value
-        visits = math.ceil(share * len(own.centres))
-        held_in = distances(own.probe, own.centres).argmin(axis=1)
-        for whole in batches:
-            for start in range(0, whole.num_rows, BLOCK_QUERIES):
-                batch = whole.slice(start, BLOCK_QUERIES)
-                flat = as_matrix(batch.column("_vector"))
-                points = np.column_stack([flat, np.zeros(len(flat))]).astype(np.float32)
-                near = np.argsort(distances(points, own.centres), axis=1, kind="stable")[:, :visits]
-                visited = np.zeros((len(flat), len(own.centres)), bool)
-                np.put_along_axis(visited, near, True, axis=1)
-                # The lists of the best known vectors are visited too, and twice as many as wanted set the limit.
-                known = distances(points, own.probe)
-                best = np.argsort(known, axis=1, kind="stable")[:, : 2 * (k + 1)]
-                np.put_along_axis(visited, held_in[best], True, axis=1)
-                enough = best.shape[1] == 2 * (k + 1)
-                limit = np.take_along_axis(known, best[:, -1:], axis=1)[:, 0] if enough else np.full(len(flat), np.inf)
-                limit = limit + ROUNDING * own.radius**2
-                at, lists = np.nonzero(visited)
-                out = batch.take(pa.array(at))
-                yield (
-                    out.append_column("turned", as_lists(points @ own.rotation).take(pa.array(at)))
-                    .append_column("limit", pa.array(limit[at].astype(float)))
-                    .append_column("list", pa.array(lists.astype(np.int32)))
-                )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for n in range(batch.num_rows):
-                queries, held = (pa.RecordBatch.from_struct_array(batch.column(c)[n].values) for c in ("queries", "held"))
-                i, j = scan(as_matrix(queries.column("turned")), queries.column("limit").to_numpy(), as_matrix(held.column("turned")))
-                left, right = (as_matrix(b.column("_vector")).astype(float) for b in (queries, held))
-                score = np.einsum("ij,ij->i", left[i], right[j])
-                order = np.lexsort((-score, i))
-                place_in_query = np.arange(len(order)) - np.searchsorted(i[order], i[order])
-                best = order[(place_in_query <= k) | tied(i[order], score[order], place_in_query, k)]
-                columns = [queries.column("_key").take(pa.array(i[best])), held.column("_key").take(pa.array(j[best])), pa.array(score[best])]
-                yield pa.RecordBatch.from_arrays(columns, ["query", "_key", "score"])
-
-    inside = single.select("_key", "_vector").mapInArrow(place, "_key bigint, _vector array<float>, turned array<float>, list int")
-    blocks = (
-        rank_within(inside, "list", ["_key"], "_rank")
-        .groupBy("list", F.floor(F.col("_rank") / BLOCK_VECTORS).alias("_block"))
-        .agg(F.collect_list(F.struct("_key", "_vector", "turned")).alias("held"))
-    )
-    # Several rows of queries can have one vector; it is looked for once.
-    queries = asked.select("_key").distinct().join(single.select("_key", "_vector"), "_key")
-    visits = queries.mapInArrow(visit, "_key bigint, _vector array<float>, turned array<float>, limit double, list int")
-    visitors = (
-        rank_within(visits, "list", ["_key"], "_rank")
-        .groupBy("list", F.floor(F.col("_rank") / BLOCK_QUERIES).alias("_group"))
-        .agg(F.collect_list(F.struct("_key", "_vector", "turned", "limit")).alias("queries"))
-    )
-    near = visitors.join(blocks, "list").select("queries", "held").mapInArrow(compare, "query bigint, _key bigint, score double")
-
-    # The best different vectors first, then the best rows that have them.
-    by_vector = near.join(single.select("_key", "_ids"), "_key").withColumn("_least", F.col("_ids")[0])
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "_least")
-    kept = by_vector.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= k + 1)
-    found = kept.select("query", "score", F.explode("_ids").alias("found"))
-    ranked = found.withColumn("_place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "found")))
-    answers = (
-        ranked.where(F.col("_place") <= k + 1)
-        .groupBy("query")
-        .agg(F.sort_array(F.collect_list(F.struct("_place", "found", "score"))).alias("answers"))
-    )
-    others = F.slice(F.filter("answers", lambda a: a["found"] != F.col("_id")), 1, k)
-    own = asked.join(answers.withColumnRenamed("query", "_key"), "_key").select("_id", others.alias("others"))
-    listed = own.select("_id", F.posexplode("others").alias("_at", "answer"))
-    return listed.select(
-        F.col("_id").alias("query_id"),
-        (F.col("_at") + 1).alias("rank"),
-        F.col("answer.found").alias(id_column),
-        F.col("answer.score").alias("score"),
-    )
+                yield batch.append_column("turned", as_lists(points @ own.rotation)).append_column("list", pa.array(at.astype(np.int32)))
 
+    stored, ranges = work_dir(spark, "vector-lists"), work_dir(spark, "list-ranges")
+    placed = rows.mapInArrow(place, "id bigint, vector array<float>, asked boolean, turned array<float>, list int")
+    placed.repartitionByRange("list", "id").sortWithinPartitions("list", "id").write.option(
+        "parquet.block.row.count.limit", BLOCK_VECTORS
+    ).parquet(stored)
 
-def tied(query: np.ndarray, score: np.ndarray, place: np.ndarray, k: int) -> np.ndarray:
-    """True for those with the same score as their query's last wanted place; ids decide among them later."""
-    last = np.flatnonzero(place == k)
-    limit = np.full(query.max() + 1 if len(query) else 0, -np.inf)
-    limit[query[last]] = score[last]
-    return score == limit[query]
+    def map_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fields = pa.schema([("file", pa.string()), ("row_group", pa.int32()), ("first", pa.int32()), ("last", pa.int32())])
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                yield pa.RecordBatch.from_pylist(list_ranges(path), fields)
 
+    cores = spark.sparkContext.defaultParallelism
+    held = spark.read.parquet(stored)
+    files = held.select(F.input_file_name().alias("path")).distinct().repartition(cores, "path")
+    files.mapInArrow(map_ranges, "file string, row_group int, first int, last int").write.parquet(ranges)
 
-def as_lists(values: np.ndarray) -> pa.Array:
-    """The rows of an array as a column of lists."""
-    ends = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.ascontiguousarray(values, np.float32).ravel()))
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, name = locate(ranges)
+        blocks = ds.dataset(name, filesystem=system, format="parquet").to_table().to_pylist()
+        for whole in batches:
+            for start in range(0, whole.num_rows, QUERIES_AT_ONCE):
+                batch = whole.slice(start, QUERIES_AT_ONCE)
+                ids = batch.column("id").to_numpy()
+                best = search(index.value, blocks, ids, as_matrix(batch.column("vector")), k, share)
+                rank = np.arange(len(best.search)) - np.searchsorted(best.search, best.search) + 1
+                columns = [ids[best.search], rank.astype(np.int32), best.id, best.score.astype(float)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "rank", id_column, "score"])
+
+    # Queries of one list need the same blocks first, so they stay together.
+    queries = held.where("asked").select("list", "id", "vector")
+    tasks = max(cores, queries.count() // QUERIES_AT_ONCE)
+    return queries.repartitionByRange(tasks, "list", "id").drop("list").mapInArrow(answer, result)
