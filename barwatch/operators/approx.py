@@ -1,8 +1,7 @@
 """Approximate statistics for series too long or too many to sort exactly.
 
 All of these are mergeable sketches inside ordinary grouped aggregates
-(``percentile_approx``'s quantile summary, HyperLogLog++ for distinct
-counts), so Spark combines them map-side and a heavy symbol or a busy day
+(KLL for quantiles, HyperLogLog++ for distinct counts), so Spark combines them map-side and a heavy symbol or a busy day
 never has to sit sorted in one task.
 """
 
@@ -10,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwatch.functions.columns import flag
@@ -21,24 +20,23 @@ DEFAULT_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 def _quantiles(market: DataFrame, probs, eps: float, column: str) -> DataFrame:
     """(symbol, n, values): per symbol an observed value near rank p*n for each p.
 
-    A sketch's rank can be off by one besides its relative error, which is too
-    much for a series of few values. Series of up to ``10 / eps`` values are
-    therefore kept as they are and give the value of the nearest rank; the
-    sketch of a longer one has room for the one rank.
+    One KLL sketch a symbol, whatever its length, is read at evenly spaced
+    ranks that lie closer together than the allowed error. The reading next to
+    the wanted rank then is that very value in a short series, all of which the
+    sketch still holds, and near enough in a long one.
     """
-    x = F.col(column)
-    known = market.where(x.isNotNull()).select("symbol", x.alias("_x"), F.count(F.lit(1)).over(Window.partitionBy("symbol")).alias("_n"))
-    few = F.col("_n") <= math.ceil(10 / eps)
-    stats = known.groupBy("symbol").agg(
-        F.first("_n").alias("n"),
-        F.sort_array(F.collect_list(F.when(few, F.col("_x")))).alias("_all"),
-        F.percentile_approx("_x", F.array(*[F.lit(float(p)) for p in probs]), math.ceil(4 / eps)).alias("_near"),
-    )
+    # The error of a sketch of size k is about 2.3 / k**0.9; a third of eps leaves room for chance.
+    size = min(65_535, math.ceil((6.9 / eps) ** (1 / 0.9)))
+    readings = math.ceil(4 / eps)
+    grid = F.lit([(i + 0.5) / readings for i in range(readings)])
+    known = market.where(F.col(column).isNotNull())
+    sketches = known.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double(column, F.lit(size)).alias("_sketch"))
+    read = sketches.select("symbol", "n", F.kll_sketch_get_quantile_double("_sketch", grid).alias("_read"))
     values = []
-    for i, p in enumerate(probs):
-        rank = F.greatest(F.lit(1), F.least(F.col("n"), F.floor(F.col("n") * F.lit(float(p)) + 0.5))).cast("int")
-        values.append(F.when(F.size("_all") > 0, F.try_element_at("_all", rank)).otherwise(F.col("_near")[i]))
-    return stats.select("symbol", "n", F.array(*values).alias("values"))
+    for p in probs:
+        rank = F.greatest(F.lit(1), F.least(F.col("n"), F.floor(F.col("n") * F.lit(float(p)) + 0.5)))
+        values.append(F.element_at("_read", (F.floor((rank - 0.5) / F.col("n") * readings) + 1).cast("int")))
+    return read.select("symbol", "n", F.array(*values).alias("values"))
 
 
 def return_quantiles(

@@ -18,17 +18,28 @@ from barwatch.llm.queries import DOCUMENT_END, WORD_TOKENIZER, table, tokenizer_
 from barwatch.session import work_dir
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the classifier, trained on all labels in the folder, finds bad."""
+    """Drop documents that the classifier, trained on all labels in the folder, finds bad; null and empty texts are scored like any other."""
     model = train_quality(docs, table(spark, folder, "labels"), F.lit(True))
-    scored = score_quality(docs, model, score="_quality")
-    return scored.where(F.col("_quality") >= 0.5).drop("_quality")
+    quality = free_name(docs, "_quality")
+    return score_quality(docs, model, score=quality).where(F.col(quality) >= 0.5).select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those far from every language in the corpus."""
-    own = docs.columns
-    return identify_language(docs, train_languages(docs)).where("language.accepted").select(own)
+    # The verdict is a column called "language", which a document may have too.
+    kept = free_name(docs, "_language")
+    named = docs.withColumnsRenamed({c: kept for c in docs.columns if c.lower() == "language"})
+    found = identify_language(named, train_languages(docs)).where("language.accepted").drop("language")
+    return found.toDF(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,15 +48,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     Rows get a key of their own for this, so ids may be missing or repeated. A
     row without an id is kept if no other of its group has one.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = similar_groups(rows, id_column="_row").select("_row", "component_id")
-    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(smallest.alias("_first"))
-    return rows.join(kept.select("_first._row"), "_row", "left_semi").select(docs.columns)
+    row = free_name(docs, "_row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_groups(rows, id_column=row).select(row, "component_id")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    kept = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(smallest.alias("_first"))
+    return rows.join(kept.select(f"_first.{row}"), row, "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each document lies in training sequences of 2048 tokens."""
+    """Where each document lies in training sequences of 2048 tokens; an empty text has its end id alone."""
     return pack_documents(docs, tokenizer_path(WORD_TOKENIZER), DOCUMENT_END)
 
 
@@ -58,7 +70,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; each result is stored before the next stage reads it."""
+    """Apply all stages to the documents of a folder; each result is stored before the next stage reads it.
+
+    Up to packing all columns of the documents stay as they are, whatever
+    their names. Null and empty texts have no language and go with the second
+    stage. Empty tables give an empty result.
+    """
     docs = table(spark, folder, "documents")
     for name, stage in STAGES:
         path = work_dir(spark, name.replace(" ", "-"))

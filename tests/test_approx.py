@@ -1,8 +1,13 @@
 """Approximate queries against brute-force exact answers on the sample tables."""
 
+import bisect
 import math
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
+from barwatch.operators import approx
 from barwatch.plans import catalog
 
 
@@ -50,6 +55,23 @@ def test_quantiles_within_rank_error(spark, sf0001):
         assert off <= max(0.01 * n, min(_rank_distance(vals, v, r.p * n) for v in vals)) + 1e-9
 
 
+@pytest.mark.parametrize("eps", [0.01, 0.001])
+def test_short_and_long_series_meet_the_rank_limit(spark, eps):
+    sizes = {"one": 1, "two": 2, "month": 21, "short": 997, "long": 100_000}
+    rows = [spark.range(n).select(F.lit(s).alias("symbol"), (F.pmod(F.xxhash64("id"), F.lit(n)) * 1.0).alias("daily_return_pct")) for s, n in sizes.items()]
+    market = rows[0]
+    for r in rows[1:]:
+        market = market.union(r)
+    values = {r.symbol: sorted(r.v) for r in market.groupBy("symbol").agg(F.collect_list("daily_return_pct").alias("v")).collect()}
+    found = approx.return_quantiles(market, eps).collect()
+    assert len(found) == 7 * len(sizes)
+    for r in found:
+        own = values[r.symbol]
+        low, high = bisect.bisect_left(own, r.value) + 1, bisect.bisect_right(own, r.value)
+        target = min(max(r.p * len(own), 1), len(own))
+        assert high >= low and max(low - target, target - high, 0) <= max(eps * len(own), 0.5) + 1e-9
+
+
 def test_approx_fences_are_exact_up_to_the_rank_limit(spark, sf0001):
     rets = _returns(spark, sf0001)
     exact = {(r.symbol, r.date): r.flag_iqr for r in catalog.iqr_flags(spark, sf0001).collect()}
