@@ -19,6 +19,7 @@ from barwatch.operators import approx as approx_ops
 from barwatch.operators import coverage, detectors, evaluation, indicators, reports
 from barwatch.plans import audit, jobs, merge
 from barwatch.plans.storage import TableStore
+from barwatch.schema import MARKET_COLUMNS
 from barwatch.session import is_folder, work_dir
 from barwatch.sources import csv_lines, ingest
 from barwatch.sources.tables import RawTables
@@ -313,16 +314,19 @@ def anomaly_listing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def annotate_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.annotate_prices(_market(spark, base_dir), _rule_anomalies(spark, base_dir))
+    """Prices and anomalies both come from one stored table of scored rows."""
+    scored = _store(spark, "scored").replace("scored", _rule_scored(spark, base_dir), sort_by=("symbol", "date"))
+    return reports.annotate_prices(scored.select(*MARKET_COLUMNS), reports.anomaly_records(scored, DEFAULT_RUN_AT))
 
 
 def price_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    annotated = reports.annotate_prices(_market(spark, base_dir), _rule_anomalies(spark, base_dir))
-    return reports.price_history(annotated)
+    return reports.price_history(annotate_prices(spark, base_dir))
 
 
 def anomaly_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.anomaly_timeline(_rule_anomalies(spark, base_dir))
+    """Lanes and points both come from the stored anomalies."""
+    store = _store(spark, "timeline")
+    return reports.anomaly_timeline(store.replace(jobs.ANOMALY_TABLE, _rule_anomalies(spark, base_dir)))
 
 
 def alerts(spark: SparkSession, base_dir: str) -> DataFrame:
