@@ -1,17 +1,20 @@
 """Loading landed CSV files into a typed landing table exactly once each.
 
-Each run takes the files not yet recorded in the load manifest, parses them
-(``csv_lines``), and writes their rows and quarantined lines partitioned by
-a per-file key with dynamic partition overwrite. Only after both writes is
-the file recorded. A run stopped midway is resumed by simply running again:
-the unrecorded files are parsed again and their partitions replaced, so no
-row is ever present twice, and recorded files are never read again.
+Each run takes the files that no finished run has loaded, parses them
+(``csv_lines``), and appends their rows, quarantined lines and names, all
+marked with the run. The run itself is recorded last, in one small file, and
+readers only see rows of recorded runs. A run stopped midway is resumed by
+simply running again: what it left behind is never read, no row is ever present
+twice, and files of recorded runs are never parsed again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from barwatch.plans.storage import TableStore
 from barwatch.schema import PARSED_BARS, QUARANTINE
@@ -19,56 +22,50 @@ from barwatch.sources.csv_lines import parse_download_lines
 
 LANDING_TABLE = "landed_bars"
 QUARANTINE_TABLE = "landed_quarantine"
-MANIFEST_TABLE = "landed_files"
-FILE_KEY = "file_key"
+FILE_TABLE = "landed_files"
+RUN_TABLE = "load_runs"
+RUN = "load_run"
+FILES = StructType([StructField("file_name", StringType())])
 
 
-def _file_key() -> F.Column:
-    return F.xxhash64("file_name")
+def _append(store: TableStore, name: str, df: DataFrame, run: str) -> None:
+    df.withColumn(RUN, F.lit(run)).write.mode("append").partitionBy(RUN).parquet(store.path(name))
 
 
-def _write_by_file(store: TableStore, name: str, df: DataFrame) -> None:
-    (
-        df.withColumn(FILE_KEY, _file_key())
-        .repartition(FILE_KEY)
-        .sortWithinPartitions("line_no")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(FILE_KEY)
-        .parquet(store.path(name))
-    )
+def _recorded(store: TableStore, name: str, schema: StructType) -> DataFrame:
+    """Rows of a landing table that belong to finished runs."""
+    if not store.exists(RUN_TABLE):
+        return store.spark.createDataFrame([], schema)
+    rows = store.read(name, StructType([*schema.fields, StructField(RUN, StringType())]))
+    return rows.join(store.read(RUN_TABLE).select(RUN), RUN, "left_semi").select(*schema.names)
 
 
 def pending_lines(store: TableStore, download_lines: DataFrame) -> DataFrame:
-    """Lines of files not yet recorded as loaded."""
-    if not store.exists(MANIFEST_TABLE):
-        return download_lines
-    done = store.read(MANIFEST_TABLE).select("file_name")
-    return download_lines.join(done, "file_name", "left_anti")
+    """Lines of files that no finished run has loaded."""
+    return download_lines.join(_recorded(store, FILE_TABLE, FILES), "file_name", "left_anti")
 
 
 def ingest_lines(store: TableStore, download_lines: DataFrame) -> int:
     """Load every not-yet-loaded file of ``download_lines``; returns files loaded."""
-    todo = pending_lines(store, download_lines)
+    todo, run = pending_lines(store, download_lines), uuid.uuid4().hex
     files = todo.select("file_name").distinct()
-    parsed, quarantine = parse_download_lines(todo)
-    _write_by_file(store, LANDING_TABLE, parsed)
-    _write_by_file(store, QUARANTINE_TABLE, quarantine)
-    recorded = files.withColumn("loaded_at", F.localtimestamp().cast("timestamp_ntz"))
     n = files.count()
     if n:
-        recorded.write.mode("append").parquet(store.path(MANIFEST_TABLE))
+        parsed, quarantine = parse_download_lines(todo)
+        _append(store, LANDING_TABLE, parsed, run)
+        _append(store, QUARANTINE_TABLE, quarantine, run)
+        _append(store, FILE_TABLE, files, run)
+        record = store.spark.range(1).select(
+            F.lit(run).alias(RUN), F.localtimestamp().alias("loaded_at"), F.lit(n).cast("long").alias("files")
+        )
+        store.append(RUN_TABLE, record.coalesce(1))
     return n
 
 
 def landed_bars(store: TableStore) -> DataFrame:
     """The landing table: one row per readable (file_name, line_no)."""
-    if not store.exists(LANDING_TABLE):
-        return store.spark.createDataFrame([], PARSED_BARS)
-    return store.read(LANDING_TABLE).select(*PARSED_BARS.names)
+    return _recorded(store, LANDING_TABLE, PARSED_BARS)
 
 
 def quarantined_lines(store: TableStore) -> DataFrame:
-    if not store.exists(QUARANTINE_TABLE):
-        return store.spark.createDataFrame([], QUARANTINE)
-    return store.read(QUARANTINE_TABLE).select(*QUARANTINE.names)
+    return _recorded(store, QUARANTINE_TABLE, QUARANTINE)

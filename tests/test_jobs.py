@@ -9,6 +9,7 @@ from barwatch.operators import deliveries as ops
 from barwatch.plans import audit, jobs, merge
 from barwatch.plans.storage import TableStore
 from barwatch.sources import ingest
+from barwatch.sources.csv_lines import parse_download_lines
 from barwatch.sources.tables import RawTables
 
 RUN_AT = dt.datetime(2026, 3, 20, 18, 0, 0)
@@ -100,12 +101,27 @@ def test_ingest_twice_and_resume(spark, sf0001):
     ingest.ingest_lines(store, raw.download_lines)
     landed = ingest.landed_bars(store)
     assert landed.count() == landed.select("file_name", "line_no").distinct().count()
-    from barwatch.sources.csv_lines import parse_download_lines
-
     parsed, _ = parse_download_lines(raw.download_lines)
     assert landed.exceptAll(parsed).count() == 0 and parsed.exceptAll(landed).count() == 0
 
 
+def test_a_stopped_load_leaves_nothing_behind(spark, sf0001, monkeypatch):
+    lines, store = RawTables(spark, sf0001).download_lines, _store(spark)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(TableStore, "append", stop)
+        ingest.ingest_lines(store, lines)
+    assert ingest.landed_bars(store).count() == 0
+    assert ingest.ingest_lines(store, lines) == lines.select("file_name").distinct().count()
+    assert ingest.ingest_lines(store, lines) == 0
+    parsed, quarantine = parse_download_lines(lines)
+    for found, expected in ((ingest.landed_bars(store), parsed), (ingest.quarantined_lines(store), quarantine)):
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.select(found.columns).collect()))
+
+
 def test_audit_ids_after_gaps(spark):
     store = _store(spark)
     assert audit.next_run_id(store) == 1
