@@ -123,6 +123,7 @@ def load_bars(
     start: dt.date | str | None = "2023-01-01",
     end: dt.date | str | None = None,
     symbols: Iterable[str] | DataFrame | None = None,
+    extra: Iterable[str] = (),
 ) -> DataFrame:
     """One clean daily bar per symbol and date, with company names.
 
@@ -131,6 +132,7 @@ def load_bars(
     current date). A symbol set, as names or a one-column DataFrame, is
     applied to the raw lines first so the scan reads only those symbols.
     Lines whose prices are all NULL are kept: indicators must see the gap.
+    ``extra`` names further columns of ``latest_delivery`` to keep.
     """
     if symbols is not None:
         if isinstance(symbols, DataFrame):
@@ -139,7 +141,8 @@ def load_bars(
             )
         else:
             vendor_bars = vendor_bars.where(F.col("symbol").isin(list(symbols)))
-    chosen = source_fallback(latest_delivery(vendor_bars, deliveries), data_sources)
+    carried = [c for c in extra if c not in _BAR_VALUES]
+    chosen = source_fallback(latest_delivery(vendor_bars, deliveries), data_sources, extra=carried)
     bars = chosen.where(in_dates("bar_date", start, end)).select(
         "symbol",
         F.col("bar_date").alias("date"),
@@ -148,9 +151,10 @@ def load_bars(
         "low",
         "close",
         "volume",
+        *extra,
     )
     return attach_company(bars, instruments).select(
-        "symbol", "date", "open", "high", "low", "close", "volume", "company"
+        "symbol", "date", "open", "high", "low", "close", "volume", "company", *extra
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barwatch.operators import deliveries as bars_ops
 from barwatch.operators import approx as approx_ops
-from barwatch.operators import coverage, detectors, evaluation, indicators, reports
+from barwatch.operators import coverage, detectors, evaluation, indicators, reports, versions
 from barwatch.plans import audit, jobs, merge
 from barwatch.plans.storage import TableStore
 from barwatch.schema import MARKET_COLUMNS
@@ -366,6 +366,26 @@ def full_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.full_job(_raw(spark, base_dir), _store(spark, "full"), DEFAULT_RUN_AT)
 
 
+# A past moment whose bars are stored next to all versions.
+KNOWN_AT = dt.datetime(2025, 12, 31)
+
+
+def bar_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All versions of every bar; the bars as known at the end of 2025 are stored too."""
+    store = _store(spark, "versions")
+    history = jobs.version_job(_raw(spark, base_dir), store)
+    store.replace("bars_known_then", versions.known_at(history, KNOWN_AT))
+    return history
+
+
+def split_adjusted_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.split_adjusted_job(_raw(spark, base_dir), _store(spark, "adjusted"))
+
+
+def weekly_detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.weekly_detection_job(_raw(spark, base_dir), _store(spark, "weekly"))
+
+
 def run_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append an audit row for a rule-based detection run over the tables."""
     raw = _raw(spark, base_dir)

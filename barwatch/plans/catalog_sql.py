@@ -588,3 +588,59 @@ SELECT severity, anomaly_direction, ahead.horizon AS horizon, count(*)::BIGINT A
   avg(CASE WHEN ahead.later > 0 THEN 1 WHEN ahead.later IS NOT NULL THEN 0 END) AS share_up
 FROM later GROUP BY ALL""",
 )
+
+BAR_VERSION_HISTORY_SQL = _with(
+    LINES_CTE,
+    """, received AS (
+  SELECT * FROM lines QUALIFY row_number() OVER (
+    PARTITION BY symbol, source_id, bar_date, received_at
+    ORDER BY delivery_id DESC, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
+             close DESC NULLS LAST, adj_close DESC NULLS LAST, volume DESC NULLS LAST) = 1
+),
+changed AS (
+  SELECT * FROM received
+  WINDOW w AS (PARTITION BY symbol, source_id, bar_date ORDER BY received_at NULLS FIRST)
+  QUALIFY row_number() OVER w = 1 OR lag(open) OVER w IS DISTINCT FROM open OR lag(high) OVER w IS DISTINCT FROM high
+    OR lag(low) OVER w IS DISTINCT FROM low OR lag(close) OVER w IS DISTINCT FROM close
+    OR lag(volume) OVER w IS DISTINCT FROM volume
+)
+SELECT symbol, source_id, bar_date, open, high, low, close, volume, delivery_id, received_at AS valid_from,
+  lead(received_at) OVER (PARTITION BY symbol, source_id, bar_date ORDER BY received_at NULLS FIRST) AS valid_to
+FROM changed""",
+)
+
+# Plain and adjusted bars are scored together, the adjusted ones under symbols of their own.
+SPLIT_ADJUSTED_JOB_SQL = _with(
+    CHOSEN_CTE
+    + """,
+loaded AS (
+  SELECT l.symbol, l.bar_date AS date, l.open, l.high, l.low, l.close, l.volume,
+         coalesce(i.company, l.symbol) AS company, l.adj_close, l.delivery_id
+  FROM latest l JOIN chosen c ON l.symbol = c.symbol AND l.source_id = c.source_id
+  LEFT JOIN instruments i ON l.symbol = i.symbol
+  WHERE l.bar_date >= DATE '2023-01-01' AND l.bar_date <= current_date
+),
+usable AS (
+  SELECT symbol, date, delivery_id, adj_close / close AS ratio FROM loaded WHERE close > 0 AND adj_close > 0
+),
+steps AS (
+  SELECT symbol, date, CASE WHEN delivery_id = lag(delivery_id) OVER w THEN ratio / lag(ratio) OVER w ELSE 1 END AS step
+  FROM usable WINDOW w AS (PARTITION BY symbol ORDER BY date)
+),
+factors AS (
+  SELECT l.*, 1 / coalesce(product(coalesce(s.step, 1)) OVER (
+    PARTITION BY l.symbol ORDER BY l.date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS factor
+  FROM loaded l LEFT JOIN steps s ON l.symbol = s.symbol AND l.date = s.date
+),
+bars AS (
+  SELECT symbol, date, open, high, low, close, volume, company FROM factors
+  UNION ALL
+  SELECT 'adjusted ' || symbol, date, open * factor, high * factor, low * factor, close * factor, volume, company FROM factors
+)"""
+    + SCORED_CTE.removeprefix(BARS_CTE),
+    """SELECT p.symbol, p.date, f.factor, p.daily_return_pct, p.anomaly_score, p.severity,
+  a.daily_return_pct AS adjusted_return_pct, a.anomaly_score AS adjusted_score, a.severity AS adjusted_severity
+FROM scored p JOIN scored a ON a.symbol = 'adjusted ' || p.symbol AND a.date = p.date
+JOIN factors f ON f.symbol = p.symbol AND f.date = p.date
+WHERE p.is_anomaly OR a.is_anomaly""",
+)

@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwatch.operators import deliveries as bars_ops
-from barwatch.operators import detectors, indicators, reports
+from barwatch.operators import adjustments, detectors, indicators, reports, versions
 from barwatch.plans import audit
 from barwatch.plans.storage import TableStore, empty_anomalies
-from barwatch.schema import MARKET_COLUMNS
+from barwatch.schema import MARKET_COLUMNS, SCORE_COLUMNS
 from barwatch.sources.tables import RawTables
 
 BARS_TABLE = "bars"
@@ -37,6 +37,10 @@ ANOMALY_TABLE = "anomalies"
 SEVERITY_TABLE = "anomaly_severities"
 COUNT_TABLE = "anomaly_counts"
 ALERT_TABLE = "alerts"
+VERSION_TABLE = "bar_versions"
+ADJUSTED_TABLE = "adjusted_bars"
+WEEK_TABLE = "weekly_scores"
+WEEKLY_ANOMALY_TABLE = "weekly_anomalies"
 REPORT_TABLES = (
     "price_history",
     "anomaly_timeline",
@@ -340,3 +344,56 @@ def nightly_update(
         return market, anomalies, counts
 
     return _audited(raw, store, run_at, stages, on_write)
+
+
+def version_job(raw: RawTables, store: TableStore) -> DataFrame:
+    """Replace the table of all versions of every bar; ``versions.known_at`` gives those of one moment."""
+    return store.replace_split(VERSION_TABLE, versions.bar_versions(raw.vendor_bars, raw.deliveries), sort_by=("symbol", "bar_date"))
+
+
+def split_adjusted_job(
+    raw: RawTables, store: TableStore, start: str | dt.date | None = "2023-01-01", end: str | dt.date | None = None
+) -> DataFrame:
+    """Store all bars adjusted for splits and distributions, and compare the rule-based verdicts on both.
+
+    An unadjusted split looks like a crash; here it is an anomaly by the plain
+    prices only.
+    """
+    loaded = bars_ops.load_bars(
+        raw.vendor_bars, raw.deliveries, raw.data_sources, raw.instruments, start=start, end=end, extra=("adj_close", "delivery_id")
+    )
+    bars = store.replace(BARS_TABLE, adjustments.adjustment_factors(loaded).drop("adj_close", "delivery_id"), sort_by=BY_SYMBOL)
+    adjusted = store.replace_split(ADJUSTED_TABLE, adjustments.adjusted_bars(bars), sort_by=BY_SYMBOL)
+    plain, again = (detectors.rule_based_scoring(indicators.engineer_features(b)) for b in (bars, adjusted))
+    return adjustments.compare_verdicts(plain, again)
+
+
+def weekly_detection_job(
+    raw: RawTables,
+    store: TableStore,
+    start: str | dt.date | None = "2023-01-01",
+    end: str | dt.date | None = None,
+    seed: int = 42,
+    rule_only: bool = False,
+) -> DataFrame:
+    """Score weekly bars as if they were daily ones and replace the stored weekly anomalies.
+
+    Catches slow moves that no single day shows. Returns all scored weeks,
+    which are stored too.
+    """
+    bars = bars_ops.load_bars(raw.vendor_bars, raw.deliveries, raw.data_sources, raw.instruments, start=start, end=end)
+    scored = _score(indicators.engineer_features(adjustments.weekly_bars(bars)), seed, rule_only)
+    weeks = scored.select(
+        "symbol",
+        F.col("date").alias("week"),
+        "company",
+        "close",
+        "volume",
+        F.col("daily_return_pct").alias("weekly_return_pct"),
+        "volume_ratio",
+        "largest_day_pct",
+        *SCORE_COLUMNS,
+    )
+    stored = store.replace(WEEK_TABLE, weeks, sort_by=("symbol", "week"))
+    store.replace_split(WEEKLY_ANOMALY_TABLE, stored.where("is_anomaly"), sort_by=("symbol", "week"))
+    return stored
