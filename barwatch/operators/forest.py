@@ -34,76 +34,59 @@ def average_path_length(m: np.ndarray | float) -> np.ndarray:
 
 def _grow(
     x: np.ndarray, n_trees: int, psi: int, max_depth: int, rng: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
-    """Grow ``n_trees`` trees as flat heap-ordered arrays.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Grow ``n_trees`` trees over the columns of ``x`` as flat arrays of nodes.
 
-    Node ``k`` of tree ``t`` lives at ``t * width + k`` with children
-    ``2k + 1`` and ``2k + 2``. Returns (feature, threshold, leaf_size,
-    is_leaf, width); ``feature`` is -1 for leaves.
+    The first ``n_trees`` nodes are the roots. Returns (feature, threshold,
+    below, path): rows under the threshold go on to node ``below``, others to
+    the one after it. A leaf leads to itself, as no value reaches its missing
+    threshold; ``path`` is its path length.
     """
-    n, n_features = x.shape
-    width = (1 << (max_depth + 1)) - 1
-    total = n_trees * width
-    feature = np.full(total, -1, dtype=np.int64)
-    threshold = np.zeros(total)
-    leaf_size = np.zeros(total, dtype=np.int64)
-    is_leaf = np.zeros(total, dtype=bool)
-
+    n = x.shape[1]
     # Each tree's rows without replacement: the first psi of a random permutation.
-    sample = rng.permuted(np.tile(np.arange(n), (n_trees, 1)), axis=1)[:, :psi]
-    tree_of = np.repeat(np.arange(n_trees), psi)
-    rows = sample.reshape(-1)
-    node = np.zeros(n_trees * psi, dtype=np.int64)
-    open_pts = np.ones(n_trees * psi, dtype=bool)
-
+    rows = rng.permuted(np.tile(np.arange(n, dtype=np.int32), (n_trees, 1)), axis=1)[:, :psi].reshape(-1)
+    sizes = np.full(n_trees, psi)
+    levels, known = [], 0
     for depth in range(max_depth + 1):
-        if not open_pts.any():
-            break
-        gid = tree_of[open_pts] * width + node[open_pts]
-        pts = rows[open_pts]
-        vals = x[pts]
-        # Group the points of each open node together, then reduce per node.
-        order = np.argsort(gid, kind="stable")
-        g_sorted = gid[order]
-        starts = np.flatnonzero(np.r_[True, g_sorted[1:] != g_sorted[:-1]])
-        nodes = g_sorted[starts]
-        sizes = np.diff(np.r_[starts, g_sorted.size])
-        v_sorted = vals[order]
-        lo = np.minimum.reduceat(v_sorted, starts, axis=0)
-        hi = np.maximum.reduceat(v_sorted, starts, axis=0)
-        inverse = np.empty(order.size, dtype=np.int64)
-        inverse[order] = np.repeat(np.arange(nodes.size), sizes)
+        # Rows stay grouped by node, so each node is one stretch of them.
+        starts = np.cumsum(sizes) - sizes
+        values = x[:, rows]
+        lo, hi = np.minimum.reduceat(values, starts, axis=1), np.maximum.reduceat(values, starts, axis=1)
         spread = hi > lo
-        splittable = spread.any(axis=1) & (sizes > 1) & (depth < max_depth)
-
-        leaf_nodes = nodes[~splittable]
-        is_leaf[leaf_nodes] = True
-        leaf_size[leaf_nodes] = sizes[~splittable]
+        split = spread.any(axis=0) & (sizes > 1) & (depth < max_depth)
 
         # A random non-constant feature and a uniform cut between its extremes.
-        n_choices = spread.sum(axis=1)
-        pick = np.floor(rng.random(nodes.size) * np.maximum(n_choices, 1)).astype(np.int64)
-        rank = np.cumsum(spread, axis=1) - 1
-        chosen = np.argmax(spread & (rank == pick[:, None]), axis=1)
-        idx = np.arange(nodes.size)
-        f_lo = lo[idx, chosen]
-        f_hi = hi[idx, chosen]
+        nodes = np.arange(sizes.size)
+        pick = np.floor(rng.random(sizes.size) * np.maximum(spread.sum(axis=0), 1)).astype(np.int64)
+        chosen = np.argmax(spread & (np.cumsum(spread, axis=0) - 1 == pick), axis=0)
+        low, high = lo[chosen, nodes], hi[chosen, nodes]
         # Above the smallest value even after rounding, so that both sides hold points.
-        cut = np.maximum(f_lo + rng.random(nodes.size) * (f_hi - f_lo), np.nextafter(f_lo, f_hi))
-        feature[nodes[splittable]] = chosen[splittable]
-        threshold[nodes[splittable]] = cut[splittable]
-
-        point_split = splittable[inverse]
-        go_left = vals[np.arange(pts.size), chosen[inverse]] < cut[inverse]
-        local = node[open_pts]
-        moved = np.where(go_left, 2 * local + 1, 2 * local + 2)
-        new_local = np.where(point_split, moved, local)
-        node[open_pts] = new_local
-        still_open = open_pts.copy()
-        still_open[open_pts] = point_split
-        open_pts = still_open
+        cut = np.maximum(low + rng.random(sizes.size) * (high - low), np.nextafter(low, high))
+
+        here = known + nodes
+        known += sizes.size
+        below = np.where(split, known + 2 * (np.cumsum(split) - 1), here)
+        path = np.where(split, 0.0, depth + average_path_length(sizes))
+        levels.append((chosen, np.where(split, cut, np.nan), below, path))
+        if not split.any():
+            break
 
-    return feature, threshold, leaf_size, is_leaf, width
+        # Within each split node, rows under the cut move before the others.
+        node = np.repeat(nodes, sizes)
+        under = values[chosen[node], np.arange(rows.size)] < cut[node]
+        kept = split[node]
+        rows, under = rows[kept], under[kept]
+        sizes = sizes[split]
+        first = np.repeat(np.cumsum(sizes) - sizes, sizes)
+        passed = np.cumsum(under)
+        n_under = np.add.reduceat(under, np.cumsum(sizes) - sizes, dtype=np.int64)
+        earlier = passed - np.repeat(np.cumsum(n_under) - n_under, sizes)
+        place = np.where(under, first + earlier - 1, np.arange(rows.size) + np.repeat(n_under, sizes) - earlier)
+        moved = np.empty_like(rows)
+        moved[place] = rows
+        rows = moved
+        sizes = np.stack([n_under, sizes - n_under], axis=1).reshape(-1)
+    return tuple(np.concatenate(part) for part in zip(*levels))
 
 
 def isolation_scores(
@@ -115,29 +98,18 @@ def isolation_scores(
         return np.zeros(0)
     psi = min(max_samples, n)
     max_depth = max(int(math.ceil(math.log2(psi))), 0) if psi > 1 else 0
-    rng = np.random.default_rng(seed)
-    feature, threshold, leaf_size, is_leaf, width = _grow(x, n_trees, psi, max_depth, rng)
-
-    base = (np.arange(n_trees) * width)[:, None]
-    node = np.zeros((n_trees, n), dtype=np.int64)
-    depth = np.zeros((n_trees, n))
-    cols = np.arange(n)[None, :].repeat(n_trees, axis=0)
-    for _ in range(max_depth + 1):
-        gid = base + node
-        at_leaf = is_leaf[gid]
-        if at_leaf.all():
-            break
-        f = feature[gid]
-        go_left = x[cols, np.maximum(f, 0)] < threshold[gid]
-        child = np.where(go_left, 2 * node + 1, 2 * node + 2)
-        node = np.where(at_leaf, node, child)
-        depth = np.where(at_leaf, depth, depth + 1.0)
-    gid = base + node
-    path = depth + average_path_length(leaf_size[gid])
+    columns = np.ascontiguousarray(x.T)
+    feature, threshold, below, path = _grow(columns, n_trees, psi, max_depth, np.random.default_rng(seed))
+
+    # Every row starts at every root and goes down one level at a time.
+    node = np.repeat(np.arange(n_trees), n).reshape(n_trees, n)
+    values, row, offset = columns.reshape(-1), np.arange(n), feature * n
+    for _ in range(max_depth):
+        node = below[node] + (values[offset[node] + row] >= threshold[node])
     norm = float(average_path_length(np.array([psi]))[0])
     if norm <= 0.0:
         return np.full(n, 0.5)
-    return np.power(2.0, -path.mean(axis=0) / norm)
+    return np.power(2.0, -path[node].mean(axis=0) / norm)
 
 
 def flag_most_isolated(scores: np.ndarray, contamination: float = 0.04) -> np.ndarray:

@@ -16,7 +16,9 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -175,16 +177,22 @@ def report_job(store: TableStore, on_write: OnWrite | None = None, changed: Data
     for name in () if has_anomalies else sheets:
         if store.exists(f"reports/{name}"):
             store.replace(f"reports/{name}", sheets[name])
-    counts = []
-    for name, df in tables.items():
+
+    def write(name: str) -> int:
         if name != "price_history":
-            written = store.replace(f"reports/{name}", df)
+            written = store.replace(f"reports/{name}", tables[name])
         elif changed is None:
-            written = store.replace_split(f"reports/{name}", df, sort_by=BY_SYMBOL)
+            written = store.replace_split(f"reports/{name}", tables[name], sort_by=BY_SYMBOL)
         else:
-            written = store.update_symbols(f"reports/{name}", df, changed, sort_by=BY_SYMBOL)
-        _notify(on_write, name)
-        counts.append((name, written.count()))
+            written = store.update_symbols(f"reports/{name}", tables[name], changed, sort_by=BY_SYMBOL)
+        return written.count()
+
+    # Most reports are small and none needs another, so they share the cluster instead of waiting in line.
+    counts = []
+    with ThreadPoolExecutor(len(tables)) as pool:
+        for name, n in zip(tables, pool.map(inheritable_thread_target(spark)(write), tables)):
+            _notify(on_write, name)
+            counts.append((name, n))
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
