@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barwatch.llm.language_id import identify_language, train_languages
@@ -85,6 +86,17 @@ def test_quality_of_held_out_documents(tables, odd_docs, no_docs):
     assert score_quality(no_docs, train_quality(no_docs, labels.where("false"), F.lit(True))).count() == 0
 
 
+def test_every_label_counts(spark):
+    # Made up for the test: among many labels only a few are bad, those whose ids have the largest hashes.
+    by_hash = Window.orderBy(F.xxhash64("doc_id").desc())
+    labels = spark.range(20_200).withColumnRenamed("id", "doc_id").withColumn("quality", (F.row_number().over(by_hash) > 150).cast("int")).cache()
+    good, bad = "a plain sentence with some words in it", "# $ % & buy buy buy # $ % &"
+    text = F.concat(F.when(F.col("quality") == 1, good).otherwise(bad), F.repeat(F.lit(" more"), F.col("doc_id").cast("int") % 3))
+    model = train_quality(labels.select("doc_id", text.alias("text")), labels, F.lit(True))
+    found = score_quality(spark.createDataFrame([(good,), (bad,)], "text string"), model).collect()
+    assert found[0].score > 0.5 > found[1].score
+
+
 def test_languages_of_held_out_documents(tables, odd_docs, no_docs):
     docs, _ = tables
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
