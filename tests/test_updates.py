@@ -73,6 +73,20 @@ def test_a_history_sent_again_does_not_grow_the_curated_table(spark, sf0001):
     assert same_rows(merge.read_curated(store, symbols=one), winners.join(one, "symbol", "left_semi").select(winners.columns))
 
 
+def test_a_new_table_is_written_once(spark):
+    store, asked = new_store(spark, buckets=2), []
+
+    def newest(rows):
+        asked.append(rows)
+        return rows.distinct()
+
+    rows = spark.range(300).selectExpr("concat('S', id % 30) as symbol", "id")
+    assert store.append_split("table", rows, newest, slack=10) == [] and not asked
+    assert store.append_split("table", rows, newest, slack=10) == [] and not asked
+    assert store.append_split("table", rows, newest, slack=10) == [0, 1]
+    assert same_rows(store.read("table"), rows)
+
+
 def test_refresh_recomputes_changed_symbols(spark, sf0001):
     raw, store = RawTables(spark, sf0001), new_store(spark)
     jobs.feature_job(raw.as_of(FIRST), store)
