@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwatch.operators import deliveries as bars_ops
 from barwatch.operators import detectors, indicators
 from barwatch.operators.reports import ALERT_SEVERITIES
 
-SERIES = ("symbol", "run")
+SERIES = ("symbol", "month", "run")
 # Stands for the next run of a symbol that has none.
 NEVER = "9999-12-31"
 RAISED_COLUMNS = ("symbol", "date", "run", "next_run", "severity")
@@ -27,7 +27,8 @@ def latest_by_run(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The latest lines of each vendor as every run with lines for the symbol saw them.
 
     Besides the columns of ``latest_delivery`` there is ``run``, the day of the
-    run, and ``next_run``, the next one that changes the symbol.
+    run, its ``month``, and ``next_run``, the next one that changes the symbol.
+    The runs of a symbol in one month are together in a task.
     """
     key = ("symbol", "source_id", "bar_date")
     values = ("open", "high", "low", "close", "adj_close", "volume")
@@ -36,12 +37,21 @@ def latest_by_run(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     # A line holds from its own day until the day of the next line for the same bar.
     held = by_day.withColumn("until", F.lead("day").over(Window.partitionBy(*key).orderBy("day")))
-    runs = by_day.groupBy("symbol").agg(F.sort_array(F.collect_set("day")).alias("runs"))
-    seen = held.join(runs, "symbol").withColumn(
-        "run", F.explode(F.filter("runs", lambda r: (r >= F.col("day")) & (F.col("until").isNull() | (r < F.col("until")))))
-    )
-    later = F.array_min(F.filter("runs", lambda r: r > F.col("run")))
-    return seen.select(*key, "run", later.alias("next_run"), *[F.col(f"line.{c}").alias(c) for c in values])
+    in_order = Window.partitionBy("symbol").orderBy("day")
+    runs = by_day.select("symbol", "day").distinct().select("symbol", F.col("day").alias("run"), F.lead("day").over(in_order).alias("next_run"))
+    by_month = runs.groupBy("symbol", F.trunc("run", "month").alias("month")).agg(F.collect_list(F.struct("run", "next_run")).alias("runs"))
+    months = by_month.groupBy("symbol").agg(F.collect_list(F.struct("month", "runs")).alias("months"))
+
+    # A line moves once for each month in which it held; only there is it repeated for every run that saw it.
+    first, until = F.trunc("day", "month").alias("first"), F.coalesce("until", F.lit(NEVER).cast("date")).alias("until")
+    seen = held.select(*key, "day", *[F.col(f"line.{c}").alias(c) for c in values], first, until).join(months, "symbol")
+    seen = seen.withColumn("_month", F.explode(F.filter("months", lambda m: (m["month"] >= F.col("first")) & (m["month"] < F.col("until")))))
+    moved = seen.select(*key, "day", "until", *values, "_month.*")
+    # Scoring takes far longer than the size of these rows suggests, so there are tasks for all cores.
+    spark = lines.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    each = moved.repartition(tasks, "symbol", "month").withColumn("_run", F.explode(F.filter("runs", lambda r: (r["run"] >= F.col("day")) & (r["run"] < F.col("until")))))
+    return each.select(*key, "month", "_run.run", "_run.next_run", *values)
 
 
 def alerts_by_run(

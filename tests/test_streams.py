@@ -1,10 +1,11 @@
+import datetime as dt
 import tempfile
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barwatch.operators import deliveries as ops
-from barwatch.operators import detectors, indicators
+from barwatch.operators import detectors, escalation, indicators
 from barwatch.plans import catalog, merge
 from barwatch.plans.storage import TableStore
 from barwatch.sources.tables import RawTables
@@ -75,3 +76,20 @@ def test_live_alerts_are_raised_once(spark, sf0001):
     scored = catalog.detect_anomalies(spark, sf0001).where("severity in ('High', 'Critical')")
     assert len(found) == len(set(found)) > 0
     assert set(found) >= {tuple(r) for r in scored.select("symbol", "date", "severity").collect()}
+
+
+def test_runs_of_a_symbol_delivered_daily_are_spread_over_tasks(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(k) for k in range(0, 360, 5)]
+    deliveries = spark.createDataFrame(
+        [(f"d{k}", 1, dt.datetime.combine(day, dt.time(9))) for k, day in enumerate(days)], "delivery_id string, source_id int, received_at timestamp_ntz"
+    )
+    # Every delivery brings the first two bars again.
+    lines = spark.createDataFrame(
+        [("AAA", f"d{k}", dt.date(2023, 12, bar), *[10.0 + k] * 5, 100) for k in range(len(days)) for bar in (1, 2)],
+        "symbol string, delivery_id string, bar_date date, open double, high double, low double, close double, adj_close double, volume long",
+    )
+    seen = escalation.latest_by_run(lines, deliveries).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.bar_date.day, r.run, r.next_run, r.close) for r in seen) == sorted(
+        (bar, day, after, 10.0 + k) for bar in (1, 2) for k, (day, after) in enumerate(zip(days, [*days[1:], None]))
+    )
+    assert len({r.task for r in seen}) > 1
