@@ -30,22 +30,26 @@ SLICE_BYTES = 2_000_000
 @functools.cache
 def letter_codes() -> np.ndarray:
     """A code of 15 bits for every letter; 0 for all other characters."""
-    letters = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
-    return np.where(letters, np.arange(0x110000) % CODE + 1, 0).astype(np.uint64)
+    codes = np.arange(0x110000, dtype=np.uint32)
+    codes %= CODE
+    codes += 1
+    codes *= np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+    return codes.astype(np.uint16)
 
 
 def letter_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each letter or gap of all texts: a key of it and the three before it, and the number of its text.
 
     Letters are lower-cased; what stands between them counts as one gap.
+    Characters stay in two bytes until the keys are made.
     """
-    parts = [np.frombuffer(t.lower().encode("utf-32-le"), np.uint32) for t in texts.to_pylist()]
-    text = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-    codes = letter_codes()[np.concatenate(parts)] if parts else np.zeros(0, np.uint64)
+    parts = [letter_codes()[np.frombuffer(t.as_py().lower().encode("utf-32-le"), np.uint32)] for t in texts]
+    text = np.repeat(np.arange(len(parts), dtype=np.int32), [len(p) for p in parts])
+    codes = np.concatenate(parts) if parts else np.zeros(0, np.uint16)
     first = np.ones(len(codes), bool)
     first[1:] = (codes[1:] != 0) | (codes[:-1] != 0) | (text[1:] != text[:-1])
     codes, text = codes[first], text[first]
-    keys = codes.copy()
+    keys = codes.astype(np.uint64)
     for k in range(1, ORDER):
         inside = text[k:] == text[:-k]
         keys[k:] |= np.where(inside, codes[:-k], 0).astype(np.uint64) << np.uint64(CODE_BITS * k)

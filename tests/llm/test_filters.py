@@ -1,12 +1,14 @@
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from barwatch.llm.language_id import identify_language, train_languages
+from barwatch.llm.language_id import identify_language, letter_codes, letter_windows, train_languages
 from barwatch.llm.quality_classifier import fit_preferences, score_quality, train_quality
 from barwatch.llm.quality_rules import EXPECTED, RULES, TRUST, fit_votes, judge_quality
 
@@ -132,3 +134,15 @@ def test_probabilities_of_a_language_sum_to_one(tables):
         chances = model.chances((context << np.uint64(15)) | letters)
         # What is left is kept for letters that were never seen.
         assert 0.95 < chances.sum() <= 1 + 1e-9
+
+
+def test_letters_take_little_room_while_they_are_counted():
+    # Made-up text; long enough that fixed costs don't matter.
+    texts = pa.array(["Some words, and a few more of them. " * 1000] * 30, pa.large_string())
+    letter_codes()
+    tracemalloc.start()
+    keys, text = letter_windows(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert keys.dtype == np.uint64 and len(keys) == len(text)
+    assert peak < 35 * sum(len(t) for t in texts.to_pylist())
