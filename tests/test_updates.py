@@ -135,3 +135,15 @@ def test_anomalies_keep_their_columns_when_there_are_none(spark, sf0001):
     store.replace_split(jobs.MARKET_TABLE, store.read(jobs.MARKET_TABLE).where("false"))
     none, _, _ = jobs.detection_job(store, FIRST, rule_only=True)
     assert some.count() > 0 == none.count() and some.schema == none.schema and none.columns == list(ANOMALY_COLUMNS)
+
+
+def test_a_table_split_by_symbol_can_be_written_where_its_rows_are(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="barwatch-split-"), buckets=2)
+    rows = spark.range(400).select(F.concat(F.lit("S"), F.col("id") % 40).alias("symbol"), "id").repartition(4, "symbol")
+    files = {}
+    for gather in (True, False):
+        stored = store.replace_split(f"rows{gather}", rows, sort_by=("symbol", "id"), gather=gather)
+        assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rows.collect()))
+        files[gather] = stored.select(F.input_file_name()).distinct().count()
+    # Gathered rows have moved to one task a bucket; the others have stayed in the four that made them.
+    assert files == {True: 2, False: 8}
