@@ -79,3 +79,12 @@ def test_scores_are_those_of_trees_grown_node_by_node():
         level = below
     expected = 2.0 ** (-paths.mean(axis=0) / forest.average_path_length(np.array([psi])))
     assert np.allclose(forest.isolation_scores(x, n_trees, psi, seed=1), expected)
+
+
+def test_samples_drawn_once_for_series_of_equal_length():
+    rng = np.random.default_rng(3)
+    drawn = {}
+    for n in (300, 40, 300, 300, 1):
+        x = rng.normal(size=(n, 4))
+        assert (forest.isolation_scores(x, drawn=drawn) == forest.isolation_scores(x)).all()
+    assert len(drawn) == 3
