@@ -2,6 +2,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from barwatch.operators import detectors
+from barwatch.plans import catalog
+from barwatch.schema import SCORE_COLUMNS
 
 
 def _spike_series(spark):
@@ -95,3 +97,13 @@ def test_direction(spark):
                          ("flag_zscore", "flag_iqr", "flag_iforest", "flag_bb", "flag_volume")})
     got = [r.anomaly_direction for r in detectors.grade(df).collect()]
     assert got == ["Positive Spike", "Negative Drop", "Neutral", "Neutral"]
+
+
+def test_only_named_columns_pass_through_the_forest(spark, sf0001):
+    market = catalog.engineer_features(spark, sf0001)
+    few = detectors.detect_anomalies(market, columns=("symbol", "date", "log_return"))
+    assert few.columns == ["symbol", "date", "log_return", *SCORE_COLUMNS]
+    assert sorted(few.collect()) == sorted(detectors.detect_anomalies(market).select(few.columns).collect())
+    # Indicators that no detector looks at aren't even computed.
+    plan = few._jdf.queryExecution().optimizedPlan().toString()
+    assert "ma_20" in plan and "ma_50" not in plan and "rsi_14" not in plan
