@@ -49,7 +49,7 @@ def score_shocks(bars: DataFrame, shocks: DataFrame, seed: int = 42) -> DataFram
 
     ``bars`` are bars that hold the shocks; ``shocks`` has their symbol and date.
     """
-    scored = detectors.detect_anomalies(indicators.engineer_features(bars), seed=seed)
+    scored = detectors.detect_anomalies(indicators.engineer_features(bars), seed=seed, columns=("symbol", "date", "log_return"))
     found = scored.join(shocks.select("symbol", "date"), ["symbol", "date"], "left_semi")
     return found.select("symbol", "date", "log_return", *FLAG_COLUMNS, "anomaly_score", "is_anomaly")
 
