@@ -114,7 +114,7 @@ def leaves(members: DataFrame) -> DataFrame:
     """Pack the points of every tree into leaves of neighbours, each with the box around it."""
     order = Window.partitionBy("tree").orderBy("n", "point", "_id")
     numbered = members.withColumn("leaf", F.floor((F.row_number().over(order) - 1) / LEAF_POINTS))
-    packed = numbered.groupBy("tree", "leaf").agg(F.collect_list(F.struct("_id", "n", "point", "component")).alias("points"))
+    packed = numbered.groupBy("tree", "leaf").agg(F.collect_list(F.struct("_id", "n", "point", "component", "trees")).alias("points"))
     kind = members.schema["_id"].dataType.simpleString()
 
     def box(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +125,7 @@ def leaves(members: DataFrame) -> DataFrame:
                 least.append(min(p["n"] for p in points))
             yield batch.append_column("top", pa.array(tops, pa.list_(pa.int32()))).append_column("least", pa.array(least, pa.int64()))
 
-    point = f"struct<_id: {kind}, n: bigint, point: binary, component: {kind}>"
+    point = f"struct<_id: {kind}, n: bigint, point: binary, component: {kind}, trees: array<bigint>>"
     return packed.mapInArrow(box, f"tree bigint, leaf bigint, points array<{point}>, top array<int>, least bigint")
 
 
@@ -190,6 +190,8 @@ def remaining_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
     """Pairs of points of a tree that may be similar and are not yet in one component.
 
     Without ``every``, only the most promising one for two components that meet in two leaves.
+    Similar texts share many of their sequences and so many trees; a pair is
+    looked at only in the first tree that both are in.
     """
     kind = members.schema["_id"].dataType
     left = leaves(members)
@@ -200,12 +202,15 @@ def remaining_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = set()
-            for one, two in zip(one_by_one(batch.column("points")), one_by_one(batch.column("points_b"))):
+            for tree, one, two in zip(batch.column("tree").to_pylist(), one_by_one(batch.column("points")), one_by_one(batch.column("points_b"))):
                 i, j, may_be = search(one, two, percent)
                 names, of_point = np.unique([p["component"] for p in one + two], return_inverse=True)
                 left_name, right_name = of_point[i], of_point[len(one) + j]
                 order = np.lexsort((j, i, -may_be))
                 order = order[left_name[order] != right_name[order]]
+                left_trees, right_trees = ([{t for t in p["trees"] if t < tree} for p in side] for side in (one, two))
+                first = [left_trees[x].isdisjoint(right_trees[y]) for x, y in zip(i[order].tolist(), j[order].tolist())]
+                order = order[np.array(first, bool)]
                 if not every:
                     both = left_name[order] * len(names) + right_name[order]
                     order = order[np.unique(both, return_index=True)[1]]
@@ -213,7 +218,7 @@ def remaining_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
                     pairs.add(tuple(sorted((one[x]["_id"], two[y]["_id"]))))
             yield as_pairs(pairs, batch.schema.field("points").type.value_type.field("_id").type)
 
-    return left.join(right, "tree").where(near).select("points", "points_b").mapInArrow(look, f"a {kind.simpleString()}, b {kind.simpleString()}").distinct()
+    return left.join(right, "tree").where(near).select("tree", "points", "points_b").mapInArrow(look, f"a {kind.simpleString()}, b {kind.simpleString()}")
 
 
 def as_pairs(pairs: set[tuple], kind: pa.DataType) -> pa.RecordBatch:
@@ -279,9 +284,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_column
     shared = single.select("_id", F.explode("keys").alias("key")).select(
         "_id", F.count(F.lit(1)).over(together).alias("_n"), F.bit_xor(F.xxhash64("_id")).over(together).alias("tree")
     )
-    trees = shared.where("_n > 1").select("tree", "_id").distinct()
+    trees = shared.where("_n > 1").groupBy("_id").agg(F.collect_set("tree").alias("trees"))
     points = filled.select("_id", "n", "point").distinct()
-    members = stored(trees.join(points, "_id"), "shingle-trees")
+    members = stored(trees.join(points, "_id").withColumn("tree", F.explode("trees")), "shingle-trees")
 
     alone = members.withColumn("component", F.col("_id"))
     links = verified(stored(first_pairs(alone, percent), "first-pairs"), texts, width, percent)

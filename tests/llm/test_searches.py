@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwatch.llm.components import connected_components
-from barwatch.llm.jaccard_join import similar_groups
+from barwatch.llm.jaccard_join import COORDINATES, remaining_pairs, similar_groups
 from barwatch.llm.nearest_vectors import nearest_vectors
 from barwatch.llm.sharding import balance, best_fit, shard_documents
 from corpus_pipeline import keep_one_of_each_group
@@ -52,6 +52,15 @@ def test_groups_equal_all_pairs(spark, odd_docs, no_docs):
     assert similar_groups(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("every", [False, True])
+def test_texts_that_share_many_sequences_meet_once(spark, every):
+    point = bytearray(np.ones(COORDINATES, np.uint16).tobytes())
+    trees = {1: [-7, 5, 9], 2: [-7, 5, 9], 3: [5, 9], 4: [11]}
+    rows = [(i, COORDINATES, point, i, own, tree) for i, own in trees.items() for tree in own]
+    members = spark.createDataFrame(rows, "_id bigint, n bigint, point binary, component bigint, trees array<bigint>, tree bigint")
+    assert sorted(tuple(r) for r in remaining_pairs(members, 80, every).collect()) == [(1, 2), (1, 3), (2, 3)]
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(1, 200)] + [(300, 301), (301, 300), (400, 400)]
     random.Random(1).shuffle(chain)
