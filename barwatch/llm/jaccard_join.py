@@ -286,9 +286,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_column
     )
     trees = shared.where("_n > 1").groupBy("_id").agg(F.collect_set("tree").alias("trees"))
     points = filled.select("_id", "n", "point").distinct()
-    members = stored(trees.join(points, "_id").withColumn("tree", F.explode("trees")), "shingle-trees")
+    placed = trees.join(points, "_id").withColumn("tree", F.explode("trees"))
+    # Only the trees before its own tell whether a pair has met already.
+    members = stored(placed.withColumn("trees", F.filter("trees", lambda t: t < F.col("tree"))), "shingle-trees")
 
-    alone = members.withColumn("component", F.col("_id"))
+    alone = members.withColumn("component", F.col("_id")).withColumn("trees", F.lit(None).cast("array<bigint>"))
     links = verified(stored(first_pairs(alone, percent), "first-pairs"), texts, width, percent)
     found = connected_components(links)
     for every in (False, True):
