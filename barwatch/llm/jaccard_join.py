@@ -6,7 +6,11 @@ groups; how many of a text's sequences fall into each is a point in space. The
 sum of the smaller coordinates of two points is the most that their sets can
 have in common, and the same holds for the boxes around leaves full of points,
 as in an R-tree. Larger sets are counted in more groups, so that the bound is
-as tight for them. Only pairs that pass this bound are compared exactly.
+as tight for them. Pairs that pass this bound are looked at once more: for
+many groups of sequences, one bit tells whether a text has an odd number of
+them. Two sets differ in at least as many members as their bits do, which rules
+out nearly all pairs that aren't similar. Only the others are compared exactly,
+so that few texts are moved.
 
 One tree over all points would put too much into one place. Two linked sets
 always share one of their rarest sequences, so there is a small tree for each
@@ -75,8 +79,23 @@ def slot_ranks(texts: DataFrame, width: int) -> np.ndarray:
     return ranks
 
 
+def parity(members: np.ndarray) -> bytes:
+    """For each of at least twice as many groups as there are members, a bit that is set if their number in it is odd."""
+    groups = 64 << max(0, (len(members) - 1) // 32).bit_length()
+    odd = np.bincount((members >> np.uint64(24)).astype(np.int64) % groups, minlength=groups) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(one: bytes, two: bytes) -> int:
+    """In how many members two sets differ at least, by their parities."""
+    width = min(len(one), len(two))
+    # Fewer groups are sums of more groups, so their bits add up.
+    a, b = (np.bitwise_xor.reduce(np.frombuffer(p, np.uint8).reshape(-1, width), axis=0) for p in (one, two))
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def describe_sets(texts: DataFrame, width: int, percent: int, kind: str) -> DataFrame:
-    """For every text its set's size and digest, its rarest sequences, and its point.
+    """For every text its set's size and digest, its rarest sequences, its point and its parity.
 
     A set can lose ``100 - percent`` in a hundred of its members and still be
     similar to another, so one more than that of its rarest are enough to meet.
@@ -85,7 +104,7 @@ def describe_sets(texts: DataFrame, width: int, percent: int, kind: str) -> Data
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_text"):
-            sizes, digests, keys, points = [], [], [], []
+            sizes, digests, keys, points, parities = [], [], [], [], []
             for found in shingles(text_column(batch, "_text"), width):
                 own = np.unique(found)
                 slot = own & np.uint64((1 << SLOT_BITS) - 1)
@@ -97,11 +116,12 @@ def describe_sets(texts: DataFrame, width: int, percent: int, kind: str) -> Data
                 keys.append((np.partition(rare, kept - 1)[:kept] if kept else rare).view(np.int64))
                 width_of_point = COORDINATES << max(0, (len(own) - 1) // (COORDINATES * SHARE)).bit_length()
                 points.append(np.bincount((own >> np.uint64(40)).astype(np.int64) % width_of_point, minlength=width_of_point).astype(np.uint16).tobytes())
+                parities.append(parity(own))
             ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys))), pa.array(points, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column("_id"), *columns], ["_id", "n", "digest", "keys", "point"])
+            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys))), pa.array(points, pa.binary()), pa.array(parities, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("_id"), *columns], ["_id", "n", "digest", "keys", "point", "parity"])
 
-    return texts.mapInArrow(describe, f"_id {kind}, n bigint, digest binary, keys array<bigint>, point binary")
+    return texts.mapInArrow(describe, f"_id {kind}, n bigint, digest binary, keys array<bigint>, point binary, parity binary")
 
 
 def one_by_one(column: pa.Array) -> Iterator[list[dict]]:
@@ -111,10 +131,14 @@ def one_by_one(column: pa.Array) -> Iterator[list[dict]]:
 
 
 def leaves(members: DataFrame) -> DataFrame:
-    """Pack the points of every tree into leaves of neighbours, each with the box around it."""
+    """Pack the points of every tree into leaves of neighbours."""
     order = Window.partitionBy("tree").orderBy("n", "point", "_id")
     numbered = members.withColumn("leaf", F.floor((F.row_number().over(order) - 1) / LEAF_POINTS))
-    packed = numbered.groupBy("tree", "leaf").agg(F.collect_list(F.struct("_id", "n", "point", "component", "trees")).alias("points"))
+    return numbered.groupBy("tree", "leaf").agg(F.collect_list(F.struct("_id", "n", "point", "component", "trees")).alias("points"))
+
+
+def boxed_leaves(members: DataFrame) -> DataFrame:
+    """The leaves of every tree, each with the box around its points."""
     kind = members.schema["_id"].dataType.simpleString()
 
     def box(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +150,7 @@ def leaves(members: DataFrame) -> DataFrame:
             yield batch.append_column("top", pa.array(tops, pa.list_(pa.int32()))).append_column("least", pa.array(least, pa.int64()))
 
     point = f"struct<_id: {kind}, n: bigint, point: binary, component: {kind}, trees: array<bigint>>"
-    return packed.mapInArrow(box, f"tree bigint, leaf bigint, points array<{point}>, top array<int>, least bigint")
+    return leaves(members).mapInArrow(box, f"tree bigint, leaf bigint, points array<{point}>, top array<int>, least bigint")
 
 
 def folded(points: list[bytes], width: int) -> np.ndarray:
@@ -153,8 +177,8 @@ def search(left: list[dict], right: list[dict], percent: int) -> tuple[np.ndarra
     return i, j, common[i, j] / (both[i, j] - common[i, j])
 
 
-def spanning_pairs(points: list[dict], percent: int) -> list[tuple[int, int]]:
-    """The most promising pairs that together connect all points of a leaf that may be similar, at most one less than points."""
+def spanning_pairs(points: list[dict], percent: int) -> tuple[list[tuple[int, int]], bool]:
+    """The most promising pairs that together connect all points of a leaf that may be similar, and whether there are others."""
     i, j, may_be = search(points, points, percent)
     closeness = np.full((len(points), len(points)), -1.0)
     closeness[i, j] = may_be
@@ -168,40 +192,46 @@ def spanning_pairs(points: list[dict], percent: int) -> list[tuple[int, int]]:
         outside[nearest] = False
         closer = closeness[nearest] > best
         best[closer], partner[closer] = closeness[nearest][closer], nearest
-    return pairs
+    return pairs, int((i < j).sum()) > len(pairs)
 
 
 def first_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """For every leaf, a few pairs that connect its points if they are as similar as the bound allows."""
+    """For every leaf, a few pairs that connect its points if they are as similar as the bound allows.
+
+    Rows hold a pair ``a`` and ``b``, or a ``tree`` in which there are more pairs to look at.
+    """
     kind = members.schema["_id"].dataType
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = set()
-            for points in one_by_one(batch.column("points")):
-                for x, y in spanning_pairs(points, percent):
+            pairs, unfinished = set(), set()
+            for tree, leaf, points in zip(batch.column("tree").to_pylist(), batch.column("leaf").to_pylist(), one_by_one(batch.column("points"))):
+                found, more = spanning_pairs(points, percent)
+                for x, y in found:
                     pairs.add(tuple(sorted((points[x]["_id"], points[y]["_id"]))))
-            yield as_pairs(pairs, batch.schema.field("points").type.value_type.field("_id").type)
+                if more or leaf > 0:
+                    unfinished.add(tree)
+            yield as_pairs(pairs, unfinished, batch.schema.field("points").type.value_type.field("_id").type)
 
-    return leaves(members).select("points").mapInArrow(look, f"a {kind.simpleString()}, b {kind.simpleString()}").distinct()
+    return leaves(members).mapInArrow(look, pair_columns(kind.simpleString()))
 
 
-def remaining_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
+def look_again(members: DataFrame, percent: int, every: bool) -> DataFrame:
     """Pairs of points of a tree that may be similar and are not yet in one component.
 
     Without ``every``, only the most promising one for two components that meet in two leaves.
     Similar texts share many of their sequences and so many trees; a pair is
-    looked at only in the first tree that both are in.
+    looked at only in the first tree that both are in. Rows are as in ``first_pairs``.
     """
     kind = members.schema["_id"].dataType
-    left = leaves(members)
+    left = boxed_leaves(members)
     right = left.select(F.col("tree"), *(F.col(c).alias(f"{c}_b") for c in ("leaf", "points", "top", "least")))
     common = F.aggregate(F.zip_with("top", "top_b", lambda x, y: F.least(x, y)), F.lit(0).cast("bigint"), lambda total, x: total + x)
     near = (F.col("leaf") <= F.col("leaf_b")) & ((100 + percent) * common >= percent * (F.col("least") + F.col("least_b")))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = set()
+            pairs, unfinished = set(), set()
             for tree, one, two in zip(batch.column("tree").to_pylist(), one_by_one(batch.column("points")), one_by_one(batch.column("points_b"))):
                 i, j, may_be = search(one, two, percent)
                 names, of_point = np.unique([p["component"] for p in one + two], return_inverse=True)
@@ -213,23 +243,60 @@ def remaining_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
                 order = order[np.array(first, bool)]
                 if not every:
                     both = left_name[order] * len(names) + right_name[order]
-                    order = order[np.unique(both, return_index=True)[1]]
+                    best = np.unique(both, return_index=True)[1]
+                    if len(best) < len(order):
+                        unfinished.add(tree)
+                    order = order[best]
                 for x, y in zip(i[order].tolist(), j[order].tolist()):
                     pairs.add(tuple(sorted((one[x]["_id"], two[y]["_id"]))))
-            yield as_pairs(pairs, batch.schema.field("points").type.value_type.field("_id").type)
+            yield as_pairs(pairs, unfinished, batch.schema.field("points").type.value_type.field("_id").type)
+
+    return left.join(right, "tree").where(near).select("tree", "points", "points_b").mapInArrow(look, pair_columns(kind.simpleString()))
 
-    return left.join(right, "tree").where(near).select("tree", "points", "points_b").mapInArrow(look, f"a {kind.simpleString()}, b {kind.simpleString()}")
 
+def remaining_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
+    """The pairs that ``look_again`` finds, without the trees that have more."""
+    return look_again(members, percent, every).where("tree is null").select("a", "b")
 
-def as_pairs(pairs: set[tuple], kind: pa.DataType) -> pa.RecordBatch:
-    ordered = sorted(pairs)
-    return pa.RecordBatch.from_arrays([pa.array([p[k] for p in ordered], kind) for k in (0, 1)], ["a", "b"])
 
+def pair_columns(kind: str) -> str:
+    return f"a {kind}, b {kind}, tree bigint"
 
-def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose sets are similar, found from the whole texts."""
+
+def as_pairs(pairs: set[tuple], trees: set[int], kind: pa.DataType) -> pa.RecordBatch:
+    ordered, after = sorted(pairs), [None] * len(trees)
+    ends = [pa.array([p[k] for p in ordered] + after, kind) for k in (0, 1)]
+    return pa.RecordBatch.from_arrays([*ends, pa.array([None] * len(pairs) + sorted(trees), pa.int64())], ["a", "b", "tree"])
+
+
+def side_by_side(pairs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """Every pair with the columns of both its rows, called ``<column>_a`` and ``<column>_b``."""
+    # Few rows are in any pair; only those are moved.
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct(), f"{name}-ids")
+    paired = stored(rows.join(wanted, "_id", "left_semi"), name)
+    for end in ("a", "b"):
+        pairs = pairs.join(paired.select(F.col("_id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in rows.columns if c != "_id")), end)
+    return pairs
+
+
+def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets may be similar by their sizes and parities."""
     kind = pairs.schema["a"].dataType.simpleString()
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = np.add(*(batch.column(c).to_numpy() for c in ("n_a", "n_b")))
+            apart = np.array([least_difference(x, y) for x, y in zip(*(batch.column(c).to_pylist() for c in ("parity_a", "parity_b")))], np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * apart <= (100 - percent) * both))
+
+    described = side_by_side(pairs, sets.select("_id", "n", "parity"), "paired-sets")
+    return described.select("a", "b", "n_a", "n_b", "parity_a", "parity_b").mapInArrow(compare, f"a {kind}, b {kind}").distinct()
+
+
+def verified(found: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs whose sets are similar, found from the whole texts."""
+    kind = found.schema["a"].dataType.simpleString()
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(iter([whole]), "_text_a"):
@@ -241,11 +308,9 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
                     similar.append(common > 0 and 100 * common >= percent * (len(x) + len(y) - common))
                 yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    # Few texts are in any pair; only those are moved.
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct(), "paired-ids")
-    paired = stored(texts.join(wanted, "_id", "left_semi"), "paired-texts")
-    with_a = pairs.join(paired.select(F.col("_id").alias("a"), F.col("_text").alias("_text_a")), "a")
-    with_both = with_a.join(paired.select(F.col("_id").alias("b"), F.col("_text").alias("_text_b")), "b")
+    pairs = stored(found.where("a <> b").select("a", "b").distinct(), "pairs")
+    likely = stored(plausible(pairs, sets, percent), "likely-pairs")
+    with_both = side_by_side(likely, texts, "paired-texts")
     return with_both.select("a", "b", "_text_a", "_text_b").mapInArrow(compare, f"a {kind}, b {kind}").distinct()
 
 
@@ -268,7 +333,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_column
 
     No link is left out. Copies are compared once for all. Then the most
     promising pairs are compared, which connects large groups with few pairs,
-    and at last all pairs within a tree that still aren't connected.
+    and at last all other pairs that still aren't connected. A tree is only
+    looked at again if it has such pairs.
     """
     texts = docs.select(F.col(id_column).alias("_id"), F.coalesce(text_column_name, F.lit("")).alias("_text"))
     kind = texts.schema["_id"].dataType.simpleString()
@@ -291,15 +357,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_column
     members = stored(placed.withColumn("trees", F.filter("trees", lambda t: t < F.col("tree"))), "shingle-trees")
 
     alone = members.withColumn("component", F.col("_id")).withColumn("trees", F.lit(None).cast("array<bigint>"))
-    links = verified(stored(first_pairs(alone, percent), "first-pairs"), texts, width, percent)
-    found = connected_components(links)
-    for every in (False, True):
-        labelled = with_component(members, found)
-        split = labelled.groupBy("tree").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low <> _high")
-        open_trees = labelled.join(split.select("tree"), "tree", "left_semi")
-        pairs = stored(remaining_pairs(open_trees, percent, every), "more-pairs")
-        known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        found = connected_components(known.union(verified(pairs, texts, width, percent)))
+    looked = stored(first_pairs(alone, percent), "first-pairs")
+    found = connected_components(verified(looked, filled, texts, width, percent))
+    looked = stored(look_again(still_open(members, looked, found), percent, every=False), "more-pairs")
+    found = connected_components(as_links(found).union(verified(looked, filled, texts, width, percent)))
+    last = stored(remaining_pairs(still_open(members, looked, found), percent, every=True), "last-pairs")
+    found = connected_components(as_links(found).union(verified(last, filled, texts, width, percent)))
 
     named = with_component(first.select("digest", F.col("_first").alias("_id")), found).select("digest", "component")
     return sets.select("_id", "n", "digest").join(named, "digest", "left").select(
@@ -307,6 +370,18 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_column
     )
 
 
+def as_links(found: DataFrame) -> DataFrame:
+    return found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
+def still_open(members: DataFrame, looked: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of the trees that have more pairs to look at and whose texts aren't all connected."""
+    unfinished = looked.where("tree is not null").select("tree").distinct()
+    labelled = with_component(members.join(unfinished, "tree", "left_semi"), found)
+    split = labelled.groupBy("tree").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low <> _high")
+    return labelled.join(split.select("tree"), "tree", "left_semi")
+
+
 def with_component(df: DataFrame, found: DataFrame) -> DataFrame:
     """Add ``component`` by ``_id``: the one found, or the row's own id."""
     own: Column = F.coalesce("component", "_id")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwatch.llm.components import connected_components
-from barwatch.llm.jaccard_join import COORDINATES, remaining_pairs, similar_groups
+from barwatch.llm.jaccard_join import COORDINATES, describe_sets, first_pairs, least_difference, parity, plausible, remaining_pairs, similar_groups
 from barwatch.llm.nearest_vectors import nearest_vectors
 from barwatch.llm.sharding import balance, best_fit, shard_documents
 from corpus_pipeline import keep_one_of_each_group
@@ -61,6 +61,39 @@ def test_texts_that_share_many_sequences_meet_once(spark, every):
     assert sorted(tuple(r) for r in remaining_pairs(members, 80, every).collect()) == [(1, 2), (1, 3), (2, 3)]
 
 
+def test_parities_rule_out_texts_that_are_not_similar(spark):
+    # Made up: texts that keep from half to all of the words of the first.
+    chooser = random.Random(8)
+    words = [str(k) for k in range(450)]
+    texts = [" ".join(words[:kept] + [str(chooser.random()) for _ in range(450 - kept)]) for kept in range(220, 451, 5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "_id bigint, _text string")
+    last = len(texts) - 1
+    pairs = spark.createDataFrame([(k, last) for k in range(last)], "a bigint, b bigint")
+    left = {r.a for r in plausible(pairs, describe_sets(docs, 5, 80, "bigint"), 80).collect()}
+    whole = plain_set(texts[last])
+    alike = [len(plain_set(t) & whole) / len(plain_set(t) | whole) for t in texts[:-1]]
+    assert left >= {k for k, share in enumerate(alike) if share >= 0.8}
+    assert not left & {k for k, share in enumerate(alike) if share < 0.7}
+
+
+def test_parities_never_overstate_a_difference():
+    chooser = np.random.default_rng(4)
+    for n, m in [(0, 3), (1, 1), (30, 40), (32, 33), (500, 520), (2000, 2500)]:
+        members = chooser.integers(0, 1 << 63, n + m).astype(np.uint64)
+        one, two = members[: n + m // 2], members[m // 2 :]
+        assert least_difference(parity(one), parity(two)) <= len(np.setxor1d(one, two))
+
+
+def test_trees_without_other_pairs_are_finished(spark):
+    point = bytearray(np.ones(COORDINATES, np.uint16).tobytes())
+    # Two texts have one pair; of three equal points, two pairs connect all and one is left.
+    rows = [(i, COORDINATES, point, i, None, tree) for tree, own in {5: [1, 2], 9: [1, 2, 3]}.items() for i in own]
+    members = spark.createDataFrame(rows, "_id bigint, n bigint, point binary, component bigint, trees array<bigint>, tree bigint")
+    looked = first_pairs(members, 80)
+    assert [r.tree for r in looked.where("tree is not null").collect()] == [9]
+    assert {(r.a, r.b) for r in looked.where("tree is null").collect()} == {(1, 2), (1, 3)}
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(1, 200)] + [(300, 301), (301, 300), (400, 400)]
     random.Random(1).shuffle(chain)
