@@ -15,7 +15,7 @@ from barwatch.llm.language_id import identify_language, train_languages
 from barwatch.llm.packing import pack_documents
 from barwatch.llm.quality_classifier import score_quality, train_quality
 from barwatch.llm.queries import DOCUMENT_END, WORD_TOKENIZER, table, tokenizer_path
-from barwatch.session import work_dir
+from barwatch.session import small_batches, work_dir
 
 
 def free_name(docs: DataFrame, name: str) -> str:
@@ -79,6 +79,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     for name, stage in STAGES:
         path = work_dir(spark, name.replace(" ", "-"))
-        stage(spark, docs, folder).write.parquet(path)
+        with small_batches(spark):
+            stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

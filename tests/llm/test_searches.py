@@ -10,6 +10,7 @@ from barwatch.llm.components import connected_components
 from barwatch.llm.jaccard_join import COORDINATES, describe_sets, first_pairs, least_difference, parity, plausible, remaining_pairs, similar_groups
 from barwatch.llm.nearest_vectors import nearest_vectors
 from barwatch.llm.sharding import balance, best_fit, shard_documents
+from barwatch.session import BATCH_BYTES, small_batches
 from corpus_pipeline import keep_one_of_each_group
 
 
@@ -94,6 +95,17 @@ def test_trees_without_other_pairs_are_finished(spark):
     assert {(r.a, r.b) for r in looked.where("tree is null").collect()} == {(1, 2), (1, 3)}
 
 
+def test_rows_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        yield from (b.select(["size"]).slice(0, 1) for b in batches)
+
+    before = spark.conf.get(BATCH_BYTES)
+    with small_batches(spark, 1 << 20):
+        rows = spark.range(0, 5000, 1, 1).select(F.lit(1).alias("size"), F.repeat(F.lit("x"), 1000).alias("text"))
+        assert rows.mapInArrow(sizes, "size int").count() >= 4
+    assert spark.conf.get(BATCH_BYTES) == before
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(1, 200)] + [(300, 301), (301, 300), (400, 400)]
     random.Random(1).shuffle(chain)
